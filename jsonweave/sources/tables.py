@@ -1,0 +1,67 @@
+"""Tables written with a commit record, so that a stopped job never leaves a half table.
+
+A table folder holds one sub-folder per committed version and a ``_commits`` Parquet table
+with one row per commit. A version counts only once its commit row exists; a rerun after a
+stop rewrites the uncommitted version in place, so no row is ever doubled.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class CommittedTable:
+    """A Parquet table whose readers see only committed versions."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.path}/_commits")
+        except AnalysisException:
+            return None
+
+    def version(self) -> int | None:
+        """The latest committed version, or None."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        row = commits.agg(F.max("version")).first()
+        return None if row is None else row[0]
+
+    def rows(self) -> int | None:
+        """The row count recorded with the latest commit, or None."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        row = commits.orderBy(F.desc("version")).select("rows").first()
+        return None if row is None else row[0]
+
+    def read(self) -> DataFrame | None:
+        v = self.version()
+        if v is None:
+            return None
+        return self.spark.read.parquet(f"{self.path}/v={v}")
+
+    def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Writes ``df`` as the next version, records the commit and returns the written rows."""
+        v = (self.version() or 0) + 1
+        target = f"{self.path}/v={v}"
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
+        written = self.spark.read.parquet(target)
+        n = written.count()
+        record = self.spark.createDataFrame(
+            [(v, n, _dt.datetime.now(_dt.timezone.utc))],
+            "version int, rows bigint, committed_at timestamp",
+        )
+        record.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
+        return written
