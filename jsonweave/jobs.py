@@ -200,3 +200,265 @@ def type_advantage_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def type_advantage_top(spark: SparkSession, base_dir: str, k: int = 7) -> DataFrame:
     return ty.type_advantage_top(type_advantage_scores(spark, base_dir), k)
+
+
+# Further questions -----------------------------------------------------------------------
+
+from jsonweave.plans import analytics as an  # noqa: E402
+from jsonweave.plans import crawl as cr  # noqa: E402
+from jsonweave.plans import estimates as es  # noqa: E402
+
+
+def tallest_per_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.tallest_per_type(entities(spark, base_dir))
+
+
+def top_experience_per_type(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    return an.top_experience_per_type(entities(spark, base_dir), k)
+
+
+def entity_moves_flat(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.moves_flat(entities(spark, base_dir))
+
+
+def move_learner_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.move_learner_counts(entities(spark, base_dir))
+
+
+def level_learned_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.level_learned_histogram(entities(spark, base_dir))
+
+
+def version_group_level_up_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.version_group_level_up_counts(entities(spark, base_dir))
+
+
+def dual_type_pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.dual_type_pair_counts(entities(spark, base_dir))
+
+
+def type_weakness_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.type_weakness_counts(entities(spark, base_dir), types(spark, base_dir))
+
+
+def chain_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return docs.chain_nodes(current(spark, base_dir, "chain"))
+
+
+def chain_depth_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.chain_depth_distribution(chain_table(current(spark, base_dir, "chain")))
+
+
+def species_chain_roots(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.species_chain_roots(chain_nodes(spark, base_dir))
+
+
+def unmatched_chain_species(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.unmatched_chain_species(chain_nodes(spark, base_dir), entities(spark, base_dir))
+
+
+def entities_without_chain(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.entities_without_chain(entities(spark, base_dir), chain_nodes(spark, base_dir))
+
+
+def chain_descendant_closure(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.chain_descendant_closure(chain_nodes(spark, base_dir))
+
+
+def link_in_degree_top(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    return an.link_in_degree_top(entities(spark, base_dir), k)
+
+
+def form_counts_per_species(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.form_counts_per_species(entities(spark, base_dir))
+
+
+def effort_yield_by_stat(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.effort_yield_by_stat(entities(spark, base_dir))
+
+
+def duplicate_entity_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.duplicate_entity_names(entities(spark, base_dir))
+
+
+def top_stat_per_entity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.top_stat_per_entity(entities(spark, base_dir))
+
+
+def stat_gain_stat_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.stat_gain_stat_counts(largest_stat_gain_all(spark, base_dir))
+
+
+def entity_stat_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.entity_stat_totals(entities(spark, base_dir))
+
+
+def type_stat_averages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.type_stat_averages(entities(spark, base_dir))
+
+
+def move_cooccurrence_top(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    return an.move_cooccurrence_top(level_up_move_lists(spark, base_dir), k)
+
+
+def type_membership_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.type_membership_mismatches(
+        members(spark, base_dir), entities(spark, base_dir), types(spark, base_dir)
+    )
+
+
+def type_advantage_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    from jsonweave.operators.graph import shortest_hops
+
+    edges = ty.double_damage_edges(types(spark, base_dir))
+    return shortest_hops(edges, "type_name", "target").select(
+        F.col("src").alias("type_name"), "reached", F.col("hops").cast("int")
+    )
+
+
+def entity_type_slots(spark: SparkSession, base_dir: str) -> DataFrame:
+    return docs.defaults(entities(spark, base_dir)).select(
+        "url", F.col("name").alias("creature"), "type_1", "url_type_1", "type_2", "url_type_2"
+    )
+
+
+# The crawl -------------------------------------------------------------------------------
+
+def listing_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cr.listing_entries(landing.index_pages(spark, base_dir))
+
+
+def listing_entry_maps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cr.listing_entry_maps(landing.index_pages(spark, base_dir))
+
+
+def listing_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cr.listing_duplicates(landing.index_pages(spark, base_dir))
+
+
+def fetch_resume_queue(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Listed entity and chain urls still lacking a usable fetch; written as the work list
+    a restarted fetch consumes."""
+    queue = cr.fetch_resume_queue(
+        listing_entries(spark, base_dir), landing.fetch_log(spark, base_dir, ("entity", "chain"))
+    )
+    return CommittedTable(spark, out or scratch_path(spark, "fetch_resume_queue")).commit(queue)
+
+
+def unlisted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cr.unlisted_documents(
+        listing_entries(spark, base_dir), landing.fetch_log(spark, base_dir, ("entity", "chain"))
+    )
+
+
+def requests_per_url(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cr.requests_per_url(landing.fetch_log(spark, base_dir))
+
+
+def fetch_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cr.fetch_status_summary(landing.fetch_log(spark, base_dir))
+
+
+def dangling_type_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cr.dangling_type_members(members(spark, base_dir), landing.fetches(spark, base_dir, "entity"))
+
+
+def entity_history(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Slowly changing versions of every entity document; written."""
+    hist = cr.entity_history(landing.fetches(spark, base_dir, "entity"))
+    return CommittedTable(spark, out or scratch_path(spark, "entity_history")).commit(hist)
+
+
+# Moments inside the crawl month used when no moment is given.
+DEFAULT_AS_OF = "2026-03-16 00:00:00+00:00"
+DEFAULT_T1 = "2026-03-10 00:00:00+00:00"
+DEFAULT_T2 = "2026-03-20 00:00:00+00:00"
+
+
+def snapshot_as_of(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return snap.snapshot_as_of(landing.fetches(spark, base_dir, "entity"), as_of)
+
+
+def entity_changes_between(spark: SparkSession, base_dir: str, t1: str = DEFAULT_T1,
+                           t2: str = DEFAULT_T2) -> DataFrame:
+    return cr.entity_changes_between(landing.fetches(spark, base_dir, "entity"), t1, t2)
+
+
+def entity_field_type_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cr.entity_field_type_report(current(spark, base_dir, "entity"))
+
+
+# Estimates and models ---------------------------------------------------------------------
+
+def approx_move_learners(spark: SparkSession, base_dir: str) -> DataFrame:
+    return es.approx_move_learners(entities(spark, base_dir))
+
+
+def approx_stat_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return es.approx_stat_quantiles(entities(spark, base_dir))
+
+
+def approx_heavy_level_up_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    return es.approx_heavy_level_up_moves(level_up_move_lists(spark, base_dir))
+
+
+def similar_move_set_pairs(spark: SparkSession, base_dir: str, min_moves: int = 5,
+                           threshold: float = 0.5) -> DataFrame:
+    return es.similar_move_set_pairs(level_up_move_lists(spark, base_dir), min_moves, threshold)
+
+
+def base_experience_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return es.base_experience_model(entities(spark, base_dir))
+
+
+# Streams, refresh and fetch ------------------------------------------------------------------
+
+def entity_snapshot_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The entity snapshot maintained from the entity fetch log read as a stream."""
+    from jsonweave.streaming import jobs as sj
+
+    work = scratch_path(spark, "entity_snapshot_stream")
+    return sj.entity_snapshot_stream(
+        spark, landing.table_path(base_dir, "entity_fetches"), f"{work}/out", f"{work}/checkpoint"
+    )
+
+
+def fetch_status_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests and failures per kind, UTC hour and status over the three fetch streams."""
+    from jsonweave.streaming import jobs as sj
+
+    work = scratch_path(spark, "fetch_status_hourly_stream")
+    sources = {k: landing.table_path(base_dir, t) for k, t in landing.FETCH_TABLES.items()}
+    return sj.fetch_status_hourly_stream(spark, sources, f"{work}/out", f"{work}/checkpoint")
+
+
+def first_seen_entities_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each entity url once, at its first usable fetch, from the entity fetch stream."""
+    from jsonweave.streaming import jobs as sj
+
+    work = scratch_path(spark, "first_seen_entities_stream")
+    return sj.first_seen_entities_stream(
+        spark, landing.table_path(base_dir, "entity_fetches"), f"{work}/out", f"{work}/checkpoint"
+    )
+
+
+def refresh_and_answer(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Snapshot, decoded tables and answers written under ``out``; resumable."""
+    from jsonweave.refresh import refresh_and_answer as run
+
+    return run(spark, base_dir, out or scratch_path(spark, "refresh_and_answer"))
+
+
+def fetch_urls(spark: SparkSession, base_dir: str, out: str | None = None,
+               transport=None, retries: int = 3, backoff: float = 0.5,
+               timeout: float = 30.0) -> DataFrame:
+    """Fetches every distinct URL listed by the current index pages, and the pages they link
+    to next, once each; the attempts are written and returned."""
+    from jsonweave.sources import fetch as fx
+
+    pages = cr.current_pages(landing.index_pages(spark, base_dir))
+    listed = cr.listing_entries(landing.index_pages(spark, base_dir)).select("url")
+    nxt = pages.select(F.from_json("body", "next string")["next"].alias("url"))
+    rows = fx.fetch(listed.unionByName(nxt), transport or fx.http_transport,
+                    retries=retries, backoff=backoff, timeout=timeout)
+    return CommittedTable(spark, out or scratch_path(spark, "fetch_urls")).commit(rows)
