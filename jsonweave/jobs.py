@@ -26,8 +26,13 @@ def current(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
     return snap.current_bodies(landing.fetches(spark, base_dir, kind))
 
 
-def entities(spark: SparkSession, base_dir: str) -> DataFrame:
-    return docs.decode_entities(current(spark, base_dir, "entity"))
+def entities(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Decoded current entity documents with the given columns (default: all)."""
+    return docs.decode_entities(current(spark, base_dir, "entity"), columns or None)
+
+
+STATS = ["hp", "attack", "defense", "special_attack", "special_defense", "speed"]
+SLOTS = ["type_1", "type_2"]
 
 
 def chains(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,7 +76,7 @@ def entity_documents(spark: SparkSession, base_dir: str, out: str | None = None)
         F.lit("entity").alias("kind"), "*"
     )
     quarantine_rows(fetched).write.mode("overwrite").parquet(f"{out}/quarantine")
-    decoded = docs.decode_entities(current(spark, base_dir, "entity")).select(*docs.ENTITY_COLUMNS)
+    decoded = docs.decode_entities(current(spark, base_dir, "entity"), docs.ENTITY_COLUMNS[1:])
     return CommittedTable(spark, f"{out}/table").commit(decoded)
 
 
@@ -138,7 +143,7 @@ def fetch_quarantine(spark: SparkSession, base_dir: str, out: str | None = None)
 # The reference questions ---------------------------------------------------------------
 
 def tallest_entities(spark: SparkSession, base_dir: str) -> DataFrame:
-    return q.tallest_entities(entities(spark, base_dir))
+    return q.tallest_entities(entities(spark, base_dir, "name", "height"))
 
 
 def branching_chain_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -146,19 +151,21 @@ def branching_chain_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def best_experience_in_type(spark: SparkSession, base_dir: str, type_name: str = "dusk") -> DataFrame:
-    return q.best_experience_in_type(members(spark, base_dir), entities(spark, base_dir), type_name)
+    return q.best_experience_in_type(
+        members(spark, base_dir), entities(spark, base_dir, "name", "is_default", "base_experience"), type_name
+    )
 
 
 def level_up_move_lists(spark: SparkSession, base_dir: str) -> DataFrame:
-    return q.level_up_move_lists(entities(spark, base_dir))
+    return q.level_up_move_lists(entities(spark, base_dir, "name", "is_default", "attack", "moves"))
 
 
 def most_learned_level_up_move(spark: SparkSession, base_dir: str) -> DataFrame:
-    return q.most_learned_level_up_move(q.level_up_move_lists(entities(spark, base_dir)))
+    return q.most_learned_level_up_move(level_up_move_lists(spark, base_dir))
 
 
 def level_up_move_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
-    return q.level_up_move_frequency(q.level_up_move_lists(entities(spark, base_dir)))
+    return q.level_up_move_frequency(level_up_move_lists(spark, base_dir))
 
 
 def chain_edges(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -170,7 +177,9 @@ def chain_edges_parent(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def edge_stat_deltas(spark: SparkSession, base_dir: str, pairing: str = "chain") -> DataFrame:
-    return q.edge_stat_deltas(chains(spark, base_dir), entities(spark, base_dir), pairing)
+    return q.edge_stat_deltas(
+        chains(spark, base_dir), entities(spark, base_dir, "name", "is_default", *STATS), pairing
+    )
 
 
 def largest_stat_gain_all(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -187,7 +196,7 @@ def largest_stat_gain_parent_top(spark: SparkSession, base_dir: str, k: int = 7)
 
 
 def type_population(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ty.type_population(entities(spark, base_dir))
+    return ty.type_population(entities(spark, base_dir, "is_default", *SLOTS))
 
 
 def type_double_damage_edges(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -195,7 +204,9 @@ def type_double_damage_edges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def type_advantage_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ty.type_advantage_scores(entities(spark, base_dir), types(spark, base_dir))
+    return ty.type_advantage_scores(
+        entities(spark, base_dir, "name", "is_default", *SLOTS), types(spark, base_dir)
+    )
 
 
 def type_advantage_top(spark: SparkSession, base_dir: str, k: int = 7) -> DataFrame:
@@ -210,35 +221,41 @@ from jsonweave.plans import estimates as es  # noqa: E402
 
 
 def tallest_per_type(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.tallest_per_type(entities(spark, base_dir))
+    return an.tallest_per_type(entities(spark, base_dir, "name", "height", *SLOTS))
 
 
 def top_experience_per_type(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
-    return an.top_experience_per_type(entities(spark, base_dir), k)
+    return an.top_experience_per_type(
+        entities(spark, base_dir, "name", "is_default", "base_experience", *SLOTS), k
+    )
 
 
 def entity_moves_flat(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.moves_flat(entities(spark, base_dir))
+    return an.moves_flat(entities(spark, base_dir, "name", "moves"))
 
 
 def move_learner_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.move_learner_counts(entities(spark, base_dir))
+    return an.move_learner_counts(entities(spark, base_dir, "name", "is_default", "moves"))
 
 
 def level_learned_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.level_learned_histogram(entities(spark, base_dir))
+    return an.level_learned_histogram(entities(spark, base_dir, "name", "is_default", "moves"))
 
 
 def version_group_level_up_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.version_group_level_up_counts(entities(spark, base_dir))
+    return an.version_group_level_up_counts(
+        entities(spark, base_dir, "name", "is_default", "moves")
+    )
 
 
 def dual_type_pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.dual_type_pair_counts(entities(spark, base_dir))
+    return an.dual_type_pair_counts(entities(spark, base_dir, "is_default", *SLOTS))
 
 
 def type_weakness_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.type_weakness_counts(entities(spark, base_dir), types(spark, base_dir))
+    return an.type_weakness_counts(
+        entities(spark, base_dir, "name", "is_default", *SLOTS), types(spark, base_dir)
+    )
 
 
 def chain_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -254,11 +271,13 @@ def species_chain_roots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unmatched_chain_species(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.unmatched_chain_species(chain_nodes(spark, base_dir), entities(spark, base_dir))
+    return an.unmatched_chain_species(chain_nodes(spark, base_dir), entities(spark, base_dir, "name"))
 
 
 def entities_without_chain(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.entities_without_chain(entities(spark, base_dir), chain_nodes(spark, base_dir))
+    return an.entities_without_chain(
+        entities(spark, base_dir, "name", "is_default"), chain_nodes(spark, base_dir)
+    )
 
 
 def chain_descendant_closure(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -266,23 +285,27 @@ def chain_descendant_closure(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def link_in_degree_top(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
-    return an.link_in_degree_top(entities(spark, base_dir), k)
+    return an.link_in_degree_top(
+        entities(spark, base_dir, "species_url", "types", "moves", "abilities"), k
+    )
 
 
 def form_counts_per_species(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.form_counts_per_species(entities(spark, base_dir))
+    return an.form_counts_per_species(
+        entities(spark, base_dir, "species_url", "species_name", "is_default")
+    )
 
 
 def effort_yield_by_stat(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.effort_yield_by_stat(entities(spark, base_dir))
+    return an.effort_yield_by_stat(entities(spark, base_dir, "is_default", "stats"))
 
 
 def duplicate_entity_names(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.duplicate_entity_names(entities(spark, base_dir))
+    return an.duplicate_entity_names(entities(spark, base_dir, "name"))
 
 
 def top_stat_per_entity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.top_stat_per_entity(entities(spark, base_dir))
+    return an.top_stat_per_entity(entities(spark, base_dir, "name", "is_default", *STATS))
 
 
 def stat_gain_stat_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -290,11 +313,13 @@ def stat_gain_stat_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def entity_stat_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.entity_stat_totals(entities(spark, base_dir))
+    return an.entity_stat_totals(entities(spark, base_dir, "name", "is_default", *STATS))
 
 
 def type_stat_averages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.type_stat_averages(entities(spark, base_dir))
+    return an.type_stat_averages(
+        entities(spark, base_dir, "is_default", "base_experience", *SLOTS, *STATS)
+    )
 
 
 def move_cooccurrence_top(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
@@ -303,7 +328,7 @@ def move_cooccurrence_top(spark: SparkSession, base_dir: str, k: int = 20) -> Da
 
 def type_membership_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     return an.type_membership_mismatches(
-        members(spark, base_dir), entities(spark, base_dir), types(spark, base_dir)
+        members(spark, base_dir), entities(spark, base_dir, *SLOTS), types(spark, base_dir)
     )
 
 
@@ -317,7 +342,8 @@ def type_advantage_reach(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def entity_type_slots(spark: SparkSession, base_dir: str) -> DataFrame:
-    return docs.defaults(entities(spark, base_dir)).select(
+    ents = entities(spark, base_dir, "name", "is_default", "type_1", "url_type_1", "type_2", "url_type_2")
+    return docs.defaults(ents).select(
         "url", F.col("name").alias("creature"), "type_1", "url_type_1", "type_2", "url_type_2"
     )
 
@@ -391,11 +417,13 @@ def entity_field_type_report(spark: SparkSession, base_dir: str) -> DataFrame:
 # Estimates and models ---------------------------------------------------------------------
 
 def approx_move_learners(spark: SparkSession, base_dir: str) -> DataFrame:
-    return es.approx_move_learners(entities(spark, base_dir))
+    return es.approx_move_learners(entities(spark, base_dir, "is_default", "moves"))
 
 
 def approx_stat_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return es.approx_stat_quantiles(entities(spark, base_dir))
+    return es.approx_stat_quantiles(
+        entities(spark, base_dir, "is_default", "base_experience", *STATS)
+    )
 
 
 def approx_heavy_level_up_moves(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -408,7 +436,9 @@ def similar_move_set_pairs(spark: SparkSession, base_dir: str, min_moves: int =
 
 
 def base_experience_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    return es.base_experience_model(entities(spark, base_dir))
+    return es.base_experience_model(
+        entities(spark, base_dir, "name", "is_default", "base_experience", *STATS)
+    )
 
 
 # Streams, refresh and fetch ------------------------------------------------------------------

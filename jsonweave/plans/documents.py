@@ -7,8 +7,11 @@ JSON kind becomes null on its own, leaving the rest of the document.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jsonweave import schemas
 from jsonweave.functions.json import strict_string
@@ -21,36 +24,54 @@ ENTITY_COLUMNS = [
 ]
 
 
-def decode_entities(current: DataFrame) -> DataFrame:
-    """Entity bodies as typed rows.
+# The top-level body fields each decoded entity column is read from.
+ENTITY_SOURCES = {
+    "id": ["id"], "name": ["name"], "is_default": ["is_default"],
+    "base_experience": ["base_experience"], "height": ["height"], "weight": ["weight"],
+    "species_name": ["species"], "species_url": ["species"],
+    "type_1": ["types"], "type_2": ["types"], "url_type_1": ["types"], "url_type_2": ["types"],
+    **{s: ["stats"] for s in schemas.STAT_NAMES},
+    "n_moves": ["moves"], "stats": ["stats"], "types": ["types"], "moves": ["moves"],
+    "abilities": ["abilities"],
+}
+ALL_ENTITY_COLUMNS = list(ENTITY_SOURCES)
+
 
-    Output: the flat columns of ``ENTITY_COLUMNS`` plus ``species_url``, ``url_type_1``,
+def decode_entities(current: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Entity bodies as typed rows: ``url`` and the requested ``columns`` (default: all).
+
+    The body is parsed once, with a schema holding only the fields the columns need, so a
+    query reading heights never builds move lists. Types and stats are read by array
+    position. Columns: the flat ``ENTITY_COLUMNS`` plus ``species_url``, ``url_type_1``,
     ``url_type_2`` and the nested ``stats``, ``types``, ``moves``, ``abilities`` arrays.
-    Types and stats are read by array position.
     """
-    d = current.select("url", F.from_json("body", schemas.ENTITY).alias("d"))
+    columns = list(columns or ALL_ENTITY_COLUMNS)
+    fields = {f for c in columns for f in ENTITY_SOURCES[c]}
+    schema = StructType([f for f in schemas.ENTITY.fields if f.name in fields])
+    d = current.select("url", F.from_json("body", schema).alias("d"))
     types = F.col("d.types")
-    return d.select(
-        "url",
-        F.col("d.id").alias("id"),
-        strict_string("d.name").alias("name"),
-        F.col("d.is_default").alias("is_default"),
-        F.col("d.base_experience").alias("base_experience"),
-        F.col("d.height").alias("height"),
-        F.col("d.weight").alias("weight"),
-        F.col("d.species.name").alias("species_name"),
-        F.col("d.species.url").alias("species_url"),
-        F.get(types, 0)["type"]["name"].alias("type_1"),
-        F.get(types, 1)["type"]["name"].alias("type_2"),
-        F.get(types, 0)["type"]["url"].alias("url_type_1"),
-        F.get(types, 1)["type"]["url"].alias("url_type_2"),
-        *positional(F.col("d.stats"), "base_stat", schemas.STAT_NAMES),
-        F.coalesce(F.size("d.moves"), F.lit(0)).alias("n_moves"),
-        F.col("d.stats").alias("stats"),
-        F.col("d.types").alias("types"),
-        F.col("d.moves").alias("moves"),
-        F.col("d.abilities").alias("abilities"),
-    )
+    stats = F.col("d.stats")
+    exprs = {
+        "id": F.col("d.id"),
+        "name": strict_string("d.name"),
+        "is_default": F.col("d.is_default"),
+        "base_experience": F.col("d.base_experience"),
+        "height": F.col("d.height"),
+        "weight": F.col("d.weight"),
+        "species_name": F.col("d.species.name"),
+        "species_url": F.col("d.species.url"),
+        "type_1": F.get(types, 0)["type"]["name"],
+        "type_2": F.get(types, 1)["type"]["name"],
+        "url_type_1": F.get(types, 0)["type"]["url"],
+        "url_type_2": F.get(types, 1)["type"]["url"],
+        **{n: F.get(stats, i)["base_stat"] for i, n in enumerate(schemas.STAT_NAMES)},
+        "n_moves": F.coalesce(F.size("d.moves"), F.lit(0)),
+        "stats": stats,
+        "types": types,
+        "moves": F.col("d.moves"),
+        "abilities": F.col("d.abilities"),
+    }
+    return d.select("url", *[exprs[c].alias(c) for c in columns if c != "url"])
 
 
 def defaults(entities: DataFrame) -> DataFrame:

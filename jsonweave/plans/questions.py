@@ -45,7 +45,7 @@ def level_up_move_lists(entities: DataFrame, method: str = "level-up") -> DataFr
         "url",
         "name",
         "is_default",
-        F.get("stats", 1)["base_stat"].alias("stat_attack"),
+        F.col("attack").alias("stat_attack"),
         learned_by(F.col("moves"), method).alias("lvl_method_moves"),
     )
 
