@@ -480,8 +480,8 @@ def refresh_and_answer(spark: SparkSession, base_dir: str, out: str | None = Non
 
 
 def fetch_urls(spark: SparkSession, base_dir: str, out: str | None = None,
-               transport=None, retries: int = 3, backoff: float = 0.5,
-               timeout: float = 30.0) -> DataFrame:
+               transport=None, retries: int = 2, backoff: float = 0.2,
+               timeout: float = 10.0, concurrency: int = 16) -> DataFrame:
     """Fetches every distinct URL listed by the current index pages, and the pages they link
     to next, once each; the attempts are written and returned."""
     from jsonweave.sources import fetch as fx
@@ -490,5 +490,5 @@ def fetch_urls(spark: SparkSession, base_dir: str, out: str | None = None,
     listed = cr.listing_entries(landing.index_pages(spark, base_dir)).select("url")
     nxt = pages.select(F.from_json("body", "next string")["next"].alias("url"))
     rows = fx.fetch(listed.unionByName(nxt), transport or fx.http_transport,
-                    retries=retries, backoff=backoff, timeout=timeout)
+                    concurrency=concurrency, retries=retries, backoff=backoff, timeout=timeout)
     return CommittedTable(spark, out or scratch_path(spark, "fetch_urls")).commit(rows)

@@ -11,11 +11,13 @@ the plan.
 from __future__ import annotations
 
 import datetime as _dt
+import sys
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from jsonweave.schemas import FETCH
 Transport = Callable[[str, float], tuple]
 
 RETRY_STATUS = {429, 500, 502, 503, 504}
+# Error prefix of a host name that does not resolve; retrying it does not help.
+NO_HOST = "name resolution failed"
 
 
 def http_transport(url: str, timeout: float) -> tuple:
@@ -43,6 +47,8 @@ def http_transport(url: str, timeout: float) -> tuple:
     except (socket.timeout, TimeoutError):
         return None, None, f"read timeout after {timeout:g}s"
     except urllib.error.URLError as e:
+        if isinstance(e.reason, socket.gaierror):
+            return None, None, f"{NO_HOST}: {e.reason}"
         return None, None, f"connection error: {e.reason}"
     except OSError as e:
         return None, None, f"connection error: {e}"
@@ -58,6 +64,8 @@ def fetch_one(url: str, transport: Transport, timeout: float, retries: int,
         rows.append((url, at, status, body, error))
         if status is not None and status not in RETRY_STATUS:
             break
+        if status is None and error is not None and error.startswith(NO_HOST):
+            break
         if attempt < retries:
             time.sleep(backoff * (2 ** attempt))
     return rows
@@ -82,6 +90,8 @@ def fetch(urls: DataFrame, transport: Transport = http_transport, partitions: in
     """Fetch rows (url, fetched_at, status, body, error) for the distinct non-null ``url``
     values; one row per attempt, so requests per URL can be measured."""
     spark = urls.sparkSession
+    # Ship this module's code with the task, so Python workers need not import the package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     n = partitions or spark.sparkContext.defaultParallelism
     distinct = urls.select("url").where(F.col("url").isNotNull()).distinct().repartition(n, "url")
     return distinct.mapInPandas(_fetcher(transport, concurrency, timeout, retries, backoff), FETCH)
