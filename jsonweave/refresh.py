@@ -34,6 +34,7 @@ class _Run:
     def __init__(self, spark: SparkSession, out: str):
         self.spark = spark
         self.out = out.rstrip("/")
+        self.done = self.manifest()
 
     def manifest(self) -> dict[str, int]:
         try:
@@ -46,13 +47,14 @@ class _Run:
         return self.spark.read.parquet(f"{self.out}/{name}")
 
     def step(self, name: str, build: Callable[[], DataFrame]) -> None:
-        if name in self.manifest():
+        if name in self.done:
             return
         build().write.mode("overwrite").parquet(f"{self.out}/{name}")
         n = self.table(name).count()
         self.spark.createDataFrame([(name, n)], "table_name string, rows bigint").coalesce(1).write.mode(
             "append"
         ).parquet(f"{self.out}/_manifest")
+        self.done[name] = n
 
 
 def refresh_and_answer(spark: SparkSession, base_dir: str, out: str,
@@ -93,7 +95,6 @@ def refresh_and_answer(spark: SparkSession, base_dir: str, out: str,
     run.step("type_advantage_top", lambda: ty.type_advantage_top(
         ty.type_advantage_scores(ents(), run.table("type_documents")), k))
 
-    counts = run.manifest()
     return spark.createDataFrame(
-        [(name, counts[name]) for name in PUBLISHED], "table_name string, rows bigint"
+        [(name, run.done[name]) for name in PUBLISHED], "table_name string, rows bigint"
     )
