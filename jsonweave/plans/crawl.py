@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jsonweave import schemas
 from jsonweave.functions.json import is_json_object, json_kind, usable
 from jsonweave.operators.latest import best_per_key, smallest_first
+from jsonweave.operators.runs import HOUR_MICROS, number_runs
 from jsonweave.plans.snapshot import current_bodies, with_usable
 
 # Listing kinds and the fetch table kind their entries land in.
@@ -146,35 +147,33 @@ def dangling_type_members(members: DataFrame, entity_fetches: DataFrame) -> Data
     )
 
 
-def entity_history(entity_fetches: DataFrame) -> DataFrame:
+def entity_history(entity_fetches: DataFrame, bucket_micros: int = HOUR_MICROS) -> DataFrame:
     """Versions of each entity document: one row per run of identical bodies in time order.
 
-    Exact repeated rows count once. Runs are found with a lag over (fetched_at, body) per
-    url; see the README for the scale note on a url that is fetched very often.
+    Exact repeated rows count once. Runs are numbered per (url, time bucket) and carried
+    across buckets (``operators.runs``); the end of a version is the start of the next one,
+    found by an equi-join on (url, version + 1), so no step sorts a whole url.
     """
-    from pyspark.sql import Window
-
     rows = (
         entity_fetches.where(usable("status", "body"))
         .select("url", "fetched_at", "status", "body", "error")
         .distinct()
     )
-    w = Window.partitionBy("url").orderBy("fetched_at", "body")
-    marked = rows.withColumn(
-        "_new", F.coalesce(F.lag("body").over(w) != F.col("body"), F.lit(True)).cast("int")
-    ).withColumn("version", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    versions = marked.groupBy("url", "version").agg(
+    runs = number_runs(rows, "url", "fetched_at", "body", bucket_micros)
+    versions = runs.groupBy("url", F.col("run").alias("version")).agg(
         F.min(F.struct("fetched_at", "body")).alias("_first"),
         F.count(F.lit(1)).cast("bigint").alias("fetches"),
-    )
-    wv = Window.partitionBy("url").orderBy("version")
-    return versions.select(
+    ).select("url", "version", F.col("_first.fetched_at").alias("valid_from"),
+             F.col("_first.body").alias("_body"), "fetches")
+    nxt = versions.select("url", (F.col("version") - 1).alias("version"),
+                          F.col("valid_from").alias("valid_to"))
+    return versions.join(nxt, ["url", "version"], "left").select(
         "url",
         F.col("version").cast("int"),
-        F.col("_first.fetched_at").alias("valid_from"),
-        F.lead("_first.fetched_at").over(wv).alias("valid_to"),
+        "valid_from",
+        "valid_to",
         "fetches",
-        F.from_json("_first.body", "base_experience int")["base_experience"].alias("base_experience"),
+        F.from_json("_body", "base_experience int")["base_experience"].alias("base_experience"),
     )
 
 

@@ -65,3 +65,28 @@ def test_as_of_cuts_later_rows(spark):
     got = as_dict(snap.snapshot_as_of(log(spark), "2026-03-01 10:30:00"))
     assert set(got) == {"u1", "u3", "u5"}
     assert got["u1"]["body"] == '{"v":1}' and got["u1"]["attempts"] == 1
+
+
+def test_history_runs_cross_buckets(spark):
+    from jsonweave.plans.crawl import entity_history
+
+    # Invented bodies A A B A over several hours, one exact repeat and one bad fetch.
+    def at(h, m=0):
+        return dt.datetime(2026, 3, 2, h, m)
+    rows = [
+        ("u", at(1), 200, '{"base_experience":1}', None),
+        ("u", at(1), 200, '{"base_experience":1}', None),
+        ("u", at(2), 200, '{"base_experience":1}', None),
+        ("u", at(2, 30), 200, '{"base_experience":2}', None),
+        ("u", at(5), 503, None, "HTTP 503"),
+        ("u", at(7), 200, '{"base_experience":1}', None),
+        ("v", at(3), 200, '{"base_experience":9}', None),
+    ]
+    for bucket in (60_000_000, 3_600_000_000, 10 * 3_600_000_000):
+        got = sorted(tuple(r) for r in entity_history(fetch_rows(spark, rows), bucket).collect())
+        assert got == [
+            ("u", 1, at(1), at(2, 30), 2, 1),
+            ("u", 2, at(2, 30), at(7), 1, 2),
+            ("u", 3, at(7), None, 1, 1),
+            ("v", 1, at(3), None, 1, 9),
+        ]
