@@ -14,7 +14,7 @@ from jsonweave.plans import documents as docs
 from jsonweave.plans import questions as q
 from jsonweave.plans import snapshot as snap
 from jsonweave.plans import types as ty
-from jsonweave.session import scratch_path
+from jsonweave.session import materialize, scratch_path
 from jsonweave.sources import landing
 from jsonweave.sources.tables import CommittedTable
 
@@ -143,7 +143,7 @@ def fetch_quarantine(spark: SparkSession, base_dir: str, out: str | None = None)
 # The reference questions ---------------------------------------------------------------
 
 def tallest_entities(spark: SparkSession, base_dir: str) -> DataFrame:
-    return q.tallest_entities(entities(spark, base_dir, "name", "height"))
+    return q.tallest_entities(materialize(entities(spark, base_dir, "name", "height")))
 
 
 def branching_chain_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,7 +152,9 @@ def branching_chain_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def best_experience_in_type(spark: SparkSession, base_dir: str, type_name: str = "dusk") -> DataFrame:
     return q.best_experience_in_type(
-        members(spark, base_dir), entities(spark, base_dir, "name", "is_default", "base_experience"), type_name
+        members(spark, base_dir),
+        materialize(entities(spark, base_dir, "name", "is_default", "base_experience")),
+        type_name,
     )
 
 
@@ -178,7 +180,9 @@ def chain_edges_parent(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def edge_stat_deltas(spark: SparkSession, base_dir: str, pairing: str = "chain") -> DataFrame:
     return q.edge_stat_deltas(
-        chains(spark, base_dir), entities(spark, base_dir, "name", "is_default", *STATS), pairing
+        chains(spark, base_dir),
+        materialize(entities(spark, base_dir, "name", "is_default", *STATS)),
+        pairing,
     )
 
 
@@ -205,7 +209,7 @@ def type_double_damage_edges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def type_advantage_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return ty.type_advantage_scores(
-        entities(spark, base_dir, "name", "is_default", *SLOTS), types(spark, base_dir)
+        materialize(entities(spark, base_dir, "name", "is_default", *SLOTS)), types(spark, base_dir)
     )
 
 
@@ -221,7 +225,7 @@ from jsonweave.plans import estimates as es  # noqa: E402
 
 
 def tallest_per_type(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.tallest_per_type(entities(spark, base_dir, "name", "height", *SLOTS))
+    return an.tallest_per_type(materialize(entities(spark, base_dir, "name", "height", *SLOTS)))
 
 
 def top_experience_per_type(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
@@ -313,7 +317,7 @@ def stat_gain_stat_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def entity_stat_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.entity_stat_totals(entities(spark, base_dir, "name", "is_default", *STATS))
+    return an.entity_stat_totals(materialize(entities(spark, base_dir, "name", "is_default", *STATS)))
 
 
 def type_stat_averages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -33,3 +33,14 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared folder, for one run's intermediate output."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Writes ``df`` once to the shared folder and returns a DataFrame reading it back.
+
+    Used for small decoded projections that a job reads more than once, so the bodies are
+    parsed a single time; the checkpoint lives in the shared folder and survives the loss
+    of an executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
