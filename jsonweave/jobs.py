@@ -485,14 +485,23 @@ def refresh_and_answer(spark: SparkSession, base_dir: str, out: str | None = Non
 
 def fetch_urls(spark: SparkSession, base_dir: str, out: str | None = None,
                transport=None, retries: int = 2, backoff: float = 0.2,
-               timeout: float = 10.0, concurrency: int = 16) -> DataFrame:
-    """Fetches every distinct URL listed by the current index pages, and the pages they link
-    to next, once each; the attempts are written and returned."""
+               timeout: float = 10.0, concurrency: int = 16,
+               follow_links: bool = True) -> DataFrame:
+    """Fetches every distinct URL listed by the current index pages, the pages they link to
+    next and, with ``follow_links``, the type links of current entity documents (both
+    slots, nulls skipped) and the member links of current type pages, once each. The
+    attempts are written and returned: (url, fetched_at, status, body, error)."""
     from jsonweave.sources import fetch as fx
 
     pages = cr.current_pages(landing.index_pages(spark, base_dir))
-    listed = cr.listing_entries(landing.index_pages(spark, base_dir)).select("url")
-    nxt = pages.select(F.from_json("body", "next string")["next"].alias("url"))
-    rows = fx.fetch(listed.unionByName(nxt), transport or fx.http_transport,
+    urls = cr.listing_entries(landing.index_pages(spark, base_dir)).select("url").unionByName(
+        pages.select(F.from_json("body", "next string")["next"].alias("url"))
+    )
+    if follow_links:
+        slots = entities(spark, base_dir, "url_type_1", "url_type_2")
+        urls = urls.unionByName(
+            slots.select(F.explode(F.array_compact(F.array("url_type_1", "url_type_2"))).alias("url"))
+        ).unionByName(members(spark, base_dir).select(F.col("member_url").alias("url")))
+    rows = fx.fetch(urls, transport or fx.http_transport,
                     concurrency=concurrency, retries=retries, backoff=backoff, timeout=timeout)
     return CommittedTable(spark, out or scratch_path(spark, "fetch_urls")).commit(rows)
