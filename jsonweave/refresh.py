@@ -62,7 +62,10 @@ def refresh_and_answer(spark: SparkSession, base_dir: str, out: str,
     """Builds every published table in ``out`` (resuming after a stop) and returns one row
     per published table with its row count."""
     run = _Run(spark, out)
-    fetched = lambda: landing.fetch_log(spark, base_dir)
+
+    def fetched() -> DataFrame:
+        return landing.fetch_log(spark, base_dir)
+
 
     run.step("snapshot_current", lambda: snap.snapshot(fetched()))
     run.step("fetch_quarantine", lambda: jobs.quarantine_rows(fetched()))
@@ -82,7 +85,9 @@ def refresh_and_answer(spark: SparkSession, base_dir: str, out: str,
     run.step("type_documents", lambda: ty.type_documents(run.table("_type_pages")))
     run.step("type_members", lambda: ty.type_members(run.table("_type_pages")))
 
-    ents = lambda: run.table("_entities")
+    def ents() -> DataFrame:
+        return run.table("_entities")
+
     run.step("tallest_entities", lambda: q.tallest_entities(ents()))
     run.step("branching_chain_count", lambda: q.branching_chain_count(run.table("_chains")))
     run.step("best_experience_in_type", lambda: q.best_experience_in_type(
