@@ -42,7 +42,8 @@ def decode_entities(current: DataFrame, columns: Sequence[str] | None = None) ->
 
     The body is parsed once, with a schema holding only the fields the columns need, so a
     query reading heights never builds move lists. Types and stats are read by array
-    position. Columns: the flat ``ENTITY_COLUMNS`` plus ``species_url``, ``url_type_1``,
+    position. Names and urls of the species and type links, like the top-level name,
+    must be JSON strings; another kind gives null. Columns: the flat ``ENTITY_COLUMNS`` plus ``species_url``, ``url_type_1``,
     ``url_type_2`` and the nested ``stats``, ``types``, ``moves``, ``abilities`` arrays.
     """
     columns = list(columns or ALL_ENTITY_COLUMNS)
@@ -58,16 +59,20 @@ def decode_entities(current: DataFrame, columns: Sequence[str] | None = None) ->
         "base_experience": F.col("d.base_experience"),
         "height": F.col("d.height"),
         "weight": F.col("d.weight"),
-        "species_name": F.col("d.species.name"),
-        "species_url": F.col("d.species.url"),
-        "type_1": F.get(types, 0)["type"]["name"],
-        "type_2": F.get(types, 1)["type"]["name"],
-        "url_type_1": F.get(types, 0)["type"]["url"],
-        "url_type_2": F.get(types, 1)["type"]["url"],
+        "species_name": strict_string(F.col("d.species.name")),
+        "species_url": strict_string(F.col("d.species.url")),
+        "type_1": strict_string(F.get(types, 0)["type"]["name"]),
+        "type_2": strict_string(F.get(types, 1)["type"]["name"]),
+        "url_type_1": strict_string(F.get(types, 0)["type"]["url"]),
+        "url_type_2": strict_string(F.get(types, 1)["type"]["url"]),
         **{n: F.get(stats, i)["base_stat"] for i, n in enumerate(schemas.STAT_NAMES)},
         "n_moves": F.coalesce(F.size("d.moves"), F.lit(0)),
         "stats": stats,
-        "types": types,
+        "types": F.transform(types, lambda t: F.struct(
+            t["slot"].alias("slot"),
+            F.struct(strict_string(t["type"]["name"]).alias("name"),
+                     strict_string(t["type"]["url"]).alias("url")).alias("type"),
+        )),
         "moves": F.col("d.moves"),
         "abilities": F.col("d.abilities"),
     }

@@ -15,9 +15,9 @@ SELECT url,
   CASE WHEN json_type(body, '$.base_experience') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(body, '$.base_experience') AS INTEGER) END AS base_experience,
   CASE WHEN json_type(body, '$.height') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(body, '$.height') AS INTEGER) END AS height,
   CASE WHEN json_type(body, '$.weight') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(body, '$.weight') AS INTEGER) END AS weight,
-  json_extract_string(body, '$.species.name') AS species_name,
-  json_extract_string(body, '$.types[0].type.name') AS type_1,
-  json_extract_string(body, '$.types[1].type.name') AS type_2,
+  CASE WHEN json_type(body, '$.species.name') = 'VARCHAR' THEN json_extract_string(body, '$.species.name') END AS species_name,
+  CASE WHEN json_type(body, '$.types[0].type.name') = 'VARCHAR' THEN json_extract_string(body, '$.types[0].type.name') END AS type_1,
+  CASE WHEN json_type(body, '$.types[1].type.name') = 'VARCHAR' THEN json_extract_string(body, '$.types[1].type.name') END AS type_2,
   CASE WHEN json_type(body, '$.stats[0].base_stat') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(body, '$.stats[0].base_stat') AS INTEGER) END AS hp,
   CASE WHEN json_type(body, '$.stats[1].base_stat') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(body, '$.stats[1].base_stat') AS INTEGER) END AS attack,
   CASE WHEN json_type(body, '$.stats[2].base_stat') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(body, '$.stats[2].base_stat') AS INTEGER) END AS defense,

@@ -21,6 +21,9 @@ from pyspark.sql.types import (
 
 LINK = StructType([StructField("name", StringType()), StructField("url", StringType())])
 
+# A link whose name and url are checked to be JSON strings (see ``functions.strict_string``).
+STRICT_LINK = StructType([StructField("name", VariantType()), StructField("url", VariantType())])
+
 STAT = StructType(
     [
         StructField("base_stat", IntegerType()),
@@ -29,7 +32,7 @@ STAT = StructType(
     ]
 )
 
-TYPE_SLOT = StructType([StructField("slot", IntegerType()), StructField("type", LINK)])
+TYPE_SLOT = StructType([StructField("slot", IntegerType()), StructField("type", STRICT_LINK)])
 
 LEARN_DETAIL = StructType(
     [
@@ -63,7 +66,7 @@ ENTITY = StructType(
         StructField("height", IntegerType()),
         StructField("weight", IntegerType()),
         StructField("order", IntegerType()),
-        StructField("species", LINK),
+        StructField("species", STRICT_LINK),
         StructField("stats", ArrayType(STAT)),
         StructField("types", ArrayType(TYPE_SLOT)),
         StructField("moves", ArrayType(MOVE)),

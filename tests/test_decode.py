@@ -46,3 +46,15 @@ def test_chain_walk_reaches_any_depth(spark):
     nodes = docs.chain_nodes(snap.current_bodies(fetch_rows(spark, [("c", T, 200, body, None)])))
     got = sorted((r["level"], r["species"], r["parent"]) for r in nodes.collect())
     assert got == [(i, f"n{i}", None if i == 0 else f"n{i - 1}") for i in range(7)]
+
+
+def test_link_names_must_be_strings(spark):
+    # Invented document whose species and first type name arrive as numbers.
+    body = json.dumps({"name": "a", "species": {"name": 5, "url": "s"},
+                       "types": [{"slot": 1, "type": {"name": 7, "url": "t"}},
+                                 {"slot": 2, "type": {"name": "y", "url": 8}}]})
+    ents = docs.decode_entities(snap.current_bodies(fetch_rows(spark, [("u", T, 200, body, None)])))
+    r = ents.first()
+    assert (r["species_name"], r["species_url"]) == (None, "s")
+    assert (r["type_1"], r["url_type_1"], r["type_2"], r["url_type_2"]) == (None, "t", "y", None)
+    assert [(t["type"]["name"], t["type"]["url"]) for t in r["types"]] == [(None, "t"), ("y", None)]
