@@ -156,7 +156,7 @@ def branching_chain_count(spark: SparkSession, base_dir: str) -> DataFrame:
 def best_experience_in_type(spark: SparkSession, base_dir: str, type_name: str = "dusk") -> DataFrame:
     return q.best_experience_in_type(
         members(spark, base_dir),
-        materialize(entities(spark, base_dir, "name", "is_default", "base_experience")),
+        entities(spark, base_dir, "name", "is_default", "base_experience"),
         type_name,
     )
 

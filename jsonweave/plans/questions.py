@@ -11,6 +11,7 @@ from jsonweave.operators.nested import greatest_and_name, learned_by
 from jsonweave.operators.ranking import rows_at_max
 from jsonweave.plans.documents import defaults
 from jsonweave.schemas import STAT_NAMES
+from jsonweave.session import materialize
 
 
 def tallest_entities(entities: DataFrame) -> DataFrame:
@@ -30,10 +31,14 @@ def best_experience_in_type(
 ) -> DataFrame:
     """Default-form members of one type at their highest base experience; ties kept.
 
-    The default-form filter comes before the maximum.
+    The default-form filter comes before the maximum. The joined rows, a single type's
+    members, are written once so that the maximum and the filter read them, not the bodies.
     """
     mem = members.where(F.col("type_name") == type_name).select("member_url")
-    joined = defaults(entities).join(mem, F.col("url") == F.col("member_url"), "inner")
+    joined = materialize(
+        defaults(entities).join(mem, F.col("url") == F.col("member_url"), "inner")
+        .select("name", "base_experience")
+    )
     return rows_at_max(joined, "base_experience").select(
         F.col("name").alias("creature"), "base_experience"
     )
