@@ -503,3 +503,8 @@ def fetch_urls(spark: SparkSession, base_dir: str, out: str | None = None,
     rows = fx.fetch(urls, transport or fx.http_transport,
                     concurrency=concurrency, retries=retries, backoff=backoff, timeout=timeout)
     return CommittedTable(spark, out or scratch_path(spark, "fetch_urls")).commit(rows)
+
+
+def crawl_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of what the index pages list has been fetched usably, per listed kind."""
+    return cr.crawl_coverage(listing_entries(spark, base_dir), landing.fetch_log(spark, base_dir))

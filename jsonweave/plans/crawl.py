@@ -210,3 +210,18 @@ def entity_field_type_report(current: DataFrame) -> DataFrame:
     return counts.withColumn(
         "share", F.col("documents") / F.sum("documents").over(Window.partitionBy("field"))
     )
+
+
+def crawl_coverage(entries: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """Per listed kind: listed urls, those with a usable fetch, those fetched but never
+    usable, those never fetched, and the usable share."""
+    mapping = F.create_map(*[x for k, v in LISTED_KIND.items() for x in (F.lit(k), F.lit(v))])
+    listed = entries.withColumn("_fk", mapping[F.col("kind")])
+    state = fetch_state(fetch_log).withColumnRenamed("kind", "_fk")
+    joined = listed.join(state, ["_fk", "url"], "left")
+    return joined.groupBy("kind").agg(
+        F.count(F.lit(1)).cast("bigint").alias("listed"),
+        F.count(F.when(F.col("any_usable"), 1)).cast("bigint").alias("usable"),
+        F.count(F.when(~F.col("any_usable"), 1)).cast("bigint").alias("failed_only"),
+        F.count(F.when(F.col("attempts").isNull(), 1)).cast("bigint").alias("never_fetched"),
+    ).withColumn("usable_share", F.col("usable") / F.col("listed"))
