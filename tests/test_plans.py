@@ -47,3 +47,17 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+@pytest.mark.parametrize("name", ["entity_documents", "branching_chain_count", "type_advantage_scores",
+                                  "chain_edges", "edge_stat_deltas", "entity_type_slots"])
+def test_results_do_not_depend_on_ansi_mode(spark, sf0001, name):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        a = spark_rows(getattr(jobs, name)(spark, sf0001))
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        b = spark_rows(getattr(jobs, name)(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert a == b
