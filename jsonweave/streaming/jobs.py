@@ -18,9 +18,12 @@ from jsonweave import schemas
 from jsonweave.functions.json import strict_string, usable
 from jsonweave.operators.latest import best_per_key, smallest_first
 from jsonweave.plans.crawl import utc_hour
-from jsonweave.streaming.upserts import batch_writer, read_upserts, run_to_end
+from jsonweave.streaming.upserts import COMPACT_EVERY, batch_writer, read_upserts, run_to_end
 
 SNAPSHOT_OUT = ["url", "fetched_at", "status", "body", "error", "usable", "attempts"]
+HOURLY_KEYS = ["kind", "hour", "status"]
+HOURLY_OUT = ["kind", "hour", "status", "requests", "failures"]
+FIRST_SEEN_OUT = ["url", "fetched_at", "body", "usable_fetches"]
 
 
 def fetch_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -40,10 +43,11 @@ def fetch_stream(spark: SparkSession, source: str, max_files: int | None = None)
     return reader.parquet(source)
 
 
-def _start(df: DataFrame, out_dir: str, checkpoint: str, available_now: bool):
+def _start(df: DataFrame, out_dir: str, checkpoint: str, available_now: bool,
+           keys, columns, compact_every: int):
     writer = (
         df.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(out_dir))
+        .foreachBatch(batch_writer(out_dir, keys, columns, compact_every))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -51,7 +55,8 @@ def _start(df: DataFrame, out_dir: str, checkpoint: str, available_now: bool):
 
 
 def entity_snapshot_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                           available_now: bool = True, max_files: int | None = None) -> DataFrame:
+                           available_now: bool = True, max_files: int | None = None,
+                           compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Upserts one snapshot row per url as fetch rows arrive; returns the table so far.
 
     The chosen row follows the batch snapshot rule (usable, then latest fetched_at, then
@@ -64,7 +69,7 @@ def entity_snapshot_stream(spark: SparkSession, source: str, out_dir: str, check
         payload=["status", "error"],
         aggs=[F.count(F.lit(1)).cast("bigint").alias("attempts")],
     )
-    query = _start(agg, out_dir, checkpoint, available_now)
+    query = _start(agg, out_dir, checkpoint, available_now, ["url"], SNAPSHOT_OUT, compact_every)
     if available_now:
         run_to_end(query)
     return read_upserts(spark, out_dir, ["url"], SNAPSHOT_OUT)
@@ -72,7 +77,8 @@ def entity_snapshot_stream(spark: SparkSession, source: str, out_dir: str, check
 
 def fetch_status_hourly_stream(spark: SparkSession, sources: Mapping[str, str], out_dir: str,
                                checkpoint: str, available_now: bool = True,
-                               max_files: int | None = None) -> DataFrame:
+                               max_files: int | None = None,
+                               compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Requests and failures per (kind, UTC hour, status) over several fetch streams."""
     streams = None
     for kind, source in sources.items():
@@ -82,15 +88,15 @@ def fetch_status_hourly_stream(spark: SparkSession, sources: Mapping[str, str],
         F.count(F.lit(1)).cast("bigint").alias("requests"),
         F.count(F.when(~usable("status", "body"), 1)).cast("bigint").alias("failures"),
     )
-    query = _start(agg, out_dir, checkpoint, available_now)
+    query = _start(agg, out_dir, checkpoint, available_now, HOURLY_KEYS, HOURLY_OUT, compact_every)
     if available_now:
         run_to_end(query)
-    return read_upserts(spark, out_dir, ["kind", "hour", "status"],
-                        ["kind", "hour", "status", "requests", "failures"])
+    return read_upserts(spark, out_dir, HOURLY_KEYS, HOURLY_OUT)
 
 
 def first_seen_entities_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                               available_now: bool = True, max_files: int | None = None) -> DataFrame:
+                               available_now: bool = True, max_files: int | None = None,
+                               compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Announces each url once, when its first usable fetch arrives, and keeps per url the
     earliest usable fetch (a late earlier row still wins) and the usable fetch count.
 
@@ -104,7 +110,7 @@ def first_seen_entities_stream(spark: SparkSession, source: str, out_dir: str, c
     )
     state_dir = f"{out_dir}/state"
     announced_dir = f"{out_dir}/announced"
-    write_state = batch_writer(state_dir)
+    write_state = batch_writer(state_dir, ["url"], FIRST_SEEN_OUT, compact_every)
 
     def announce(batch: DataFrame, batch_id: int) -> None:
         write_state(batch, batch_id)
@@ -124,7 +130,7 @@ def first_seen_entities_stream(spark: SparkSession, source: str, out_dir: str, c
     started = query.start()
     if available_now:
         run_to_end(started)
-    state = read_upserts(spark, state_dir, ["url"], ["url", "fetched_at", "body", "usable_fetches"])
+    state = read_upserts(spark, state_dir, ["url"], FIRST_SEEN_OUT)
     if state is None:
         return None
     return state.select(

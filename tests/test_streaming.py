@@ -35,10 +35,11 @@ def test_snapshot_stream_restart_matches_batch(spark, sf0001, workdir):
     for f in files[:2]:
         os.link(os.path.join(workdir, "all", f), os.path.join(incoming, f))
     out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
-    sj.entity_snapshot_stream(spark, incoming, out, ck, max_files=1)
+    sj.entity_snapshot_stream(spark, incoming, out, ck, max_files=1, compact_every=3)
     for f in files[2:]:
         os.link(os.path.join(workdir, "all", f), os.path.join(incoming, f))
-    got = sj.entity_snapshot_stream(spark, incoming, out, ck, max_files=1)
+    got = sj.entity_snapshot_stream(spark, incoming, out, ck, max_files=1, compact_every=3)
+    assert os.path.isdir(os.path.join(out, "base", "upto=2"))
     want = snap.snapshot(spark.read.parquet(src), ["url"])
     assert same(got, want)
 
@@ -50,7 +51,7 @@ def test_hourly_counts_match_batch(spark, sf0001, workdir):
         split_files(os.path.join(sf0001, f"{table}.parquet"), folder, 3)
         sources[kind] = folder
     got = sj.fetch_status_hourly_stream(spark, sources, os.path.join(workdir, "out"),
-                                        os.path.join(workdir, "ck"), max_files=1)
+                                        os.path.join(workdir, "ck"), max_files=1, compact_every=2)
     rows = None
     for kind, table in [("entity", "entity_fetches"), ("chain", "chain_fetches")]:
         r = spark.read.parquet(os.path.join(sf0001, f"{table}.parquet")).withColumn("kind", F.lit(kind))
