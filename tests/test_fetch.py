@@ -41,3 +41,26 @@ def test_fetch_each_url_once_with_retries(spark, workdir):
     assert len(by_url[f"fixture:///{tag}/slow/1"]) == 4
     missing = by_url[f"fixture:///{tag}/missing/1"]
     assert len(missing) == 1 and missing[0]["status"] == 404
+
+
+def always_ok(url, timeout):
+    # An invented API that answers every URL with a small JSON body.
+    return 200, '{"ok": true}', None
+
+
+def test_fetch_job_requests_each_url_once(spark, sf0001, workdir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from jsonweave import jobs
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    out = os.path.join(workdir, "fetched")
+    rows = jobs.fetch_urls(spark, sf0001, out=out, transport=always_ok)
+    listed = jobs.listing_entries(spark, sf0001).select("url").distinct()
+    assert rows.groupBy("url").count().where(F.col("count") > 1).count() == 0
+    assert listed.join(rows, "url", "left_anti").count() == 0
+    assert rows.where(F.col("status") != 200).count() == 0
+    again = jobs.fetch_urls(spark, sf0001, out=out, transport=always_ok)
+    assert again.count() == rows.count()
