@@ -87,3 +87,11 @@ def test_shortest_hops_cycles_and_self_loops(spark):
     assert got[("a", "a")] == 3 and got[("a", "c")] == 2 and got[("a", "x")] == 3
     assert got[("d", "d")] == 1 and ("x", "a") not in got
     assert len(got) == 13
+
+
+def test_group_max_without_broadcast_gives_same_rows(spark):
+    rows = [("a", i, i % 4) for i in range(50)] + [("b", 99, None)]
+    df = spark.createDataFrame(rows, "g string, id int, v int")
+    small = sorted(r["id"] for r in rows_at_group_max(df, "g", "v").collect())
+    big = rows_at_group_max(df, "g", "v", max_groups=0)
+    assert sorted(r["id"] for r in big.collect()) == small == [3 + 4 * k for k in range(12)]
