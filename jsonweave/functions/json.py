@@ -11,6 +11,13 @@ def is_json_object(body: Column | str) -> Column:
     return F.json_object_keys(body).isNotNull()
 
 
+def usable_filter(status: Column | str, body: Column | str) -> Column:
+    """The usable test as a filter: a plain ``status = 200`` that Parquet scans can push
+    down, then the JSON-object check on the rows that pass it."""
+    status = F.col(status) if isinstance(status, str) else status
+    return (status == 200) & is_json_object(body)
+
+
 def usable(status: Column | str, body: Column | str) -> Column:
     """A fetch is usable when it returned HTTP 200 and a body that is a JSON object."""
     status = F.col(status) if isinstance(status, str) else status

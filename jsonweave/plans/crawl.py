@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jsonweave import schemas
-from jsonweave.functions.json import is_json_object, json_kind, usable
+from jsonweave.functions.json import is_json_object, json_kind, usable_filter
 from jsonweave.operators.latest import best_per_key, smallest_first
 from jsonweave.operators.runs import HOUR_MICROS, number_runs
 from jsonweave.plans.snapshot import current_bodies, with_usable
@@ -31,7 +31,7 @@ def utc_hour(ts: Column | str) -> Column:
 def current_pages(pages: DataFrame) -> DataFrame:
     """The current fetch of each listing page: page_url, kind, fetched_at, body."""
     return best_per_key(
-        pages.where(usable("status", "body")), ["page_url"], ["fetched_at", "body"],
+        pages.where(usable_filter("status", "body")), ["page_url"], ["fetched_at", "body"],
         payload=["kind"],
     )
 
@@ -141,7 +141,7 @@ def fetch_status_summary(fetch_log: DataFrame) -> DataFrame:
 
 def dangling_type_members(members: DataFrame, entity_fetches: DataFrame) -> DataFrame:
     """Type members whose entity url has no usable fetch."""
-    good = entity_fetches.where(usable("status", "body")).select("url").distinct()
+    good = entity_fetches.where(usable_filter("status", "body")).select("url").distinct()
     return members.join(good, members["member_url"] == good["url"], "left_anti").select(
         "type_name", "member_url", "member_name"
     )
@@ -155,7 +155,7 @@ def entity_history(entity_fetches: DataFrame, bucket_micros: int = HOUR_MICROS)
     found by an equi-join on (url, version + 1), so no step sorts a whole url.
     """
     rows = (
-        entity_fetches.where(usable("status", "body"))
+        entity_fetches.where(usable_filter("status", "body"))
         .select("url", "fetched_at", "status", "body", "error")
         .distinct()
     )

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jsonweave.functions.json import usable
+from jsonweave.functions.json import usable, usable_filter
 from jsonweave.operators.latest import best_per_key, smallest_first
 
 SNAPSHOT_COLUMNS = ["fetched_at", "status", "body", "error", "usable", "attempts"]
@@ -66,5 +66,5 @@ def current_bodies(fetches: DataFrame, keys: Sequence[str] = ("url",)) -> DataFr
 
     URLs without a usable fetch give no row. Output: keys, fetched_at, body.
     """
-    good = fetches.where(usable("status", "body"))
+    good = fetches.where(usable_filter("status", "body"))
     return best_per_key(good, keys, ["fetched_at", "body"])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jsonweave import schemas
-from jsonweave.functions.json import strict_string, usable
+from jsonweave.functions.json import strict_string, usable, usable_filter
 from jsonweave.operators.latest import best_per_key, smallest_first
 from jsonweave.plans.crawl import utc_hour
 from jsonweave.streaming.upserts import COMPACT_EVERY, batch_writer, read_upserts, run_to_end
@@ -103,7 +103,7 @@ def first_seen_entities_stream(spark: SparkSession, source: str, out_dir: str, c
     Announcements are appended to ``out_dir/announced`` for urls not announced by an
     earlier batch; the returned table is the state so far.
     """
-    rows = fetch_stream(spark, source, max_files).where(usable("status", "body"))
+    rows = fetch_stream(spark, source, max_files).where(usable_filter("status", "body"))
     agg = best_per_key(
         rows, ["url"], ["fetched_at", "body"], smallest=True,
         aggs=[F.count(F.lit(1)).cast("bigint").alias("usable_fetches")],
