@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,10 +86,22 @@ def similar_move_set_pairs(lists: DataFrame, min_moves: int = 5, threshold: floa
     prefixes = ranked.select(
         "url", "n", F.explode(F.slice("ordered", 1, prefix_len)).alias("t")
     ).select("url", "n", F.col("t.move").alias("move"))
-    a = prefixes.select(F.col("url").alias("url_a"), F.col("n").alias("na"), "move")
-    b = prefixes.select(F.col("url").alias("url_b"), F.col("n").alias("nb"), "move")
+    # Sizes of a qualifying pair differ by at most a factor 1/threshold, so their log-size
+    # bands of width 2*ln(1/threshold) are equal or adjacent. Joining on (move, band), with
+    # one side copied to its neighbouring bands, splits a token shared by many sets into
+    # groups of compatible sizes; each pair still meets in exactly one band.
+    if 0 < threshold < 1:
+        band = F.floor(F.log(F.col("n")) / F.lit(2.0 * math.log(1.0 / threshold))).cast("int")
+        reach = F.array(band - 1, band, band + 1)
+    else:
+        band = F.lit(0)
+        reach = F.array(band)
+    a = prefixes.select(F.col("url").alias("url_a"), F.col("n").alias("na"), "move",
+                        band.alias("band"))
+    b = prefixes.select(F.col("url").alias("url_b"), F.col("n").alias("nb"), "move",
+                        F.explode(reach).alias("band"))
     cand = (
-        a.join(b, "move")
+        a.join(b, ["move", "band"])
         .where((F.col("url_a") < F.col("url_b"))
                & (F.col("nb") >= F.col("na") * threshold)
                & (F.col("na") >= F.col("nb") * threshold))

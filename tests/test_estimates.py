@@ -17,7 +17,7 @@ def lists(spark, sf001):
     return jobs.level_up_move_lists(spark, sf001).cache()
 
 
-@pytest.mark.parametrize("threshold", [0.2, 0.5])
+@pytest.mark.parametrize("threshold", [0.2, 0.5, 0.8, 1.0])
 def test_similar_pairs_equal_all_pairs(lists, threshold):
     sets = {r["url"]: set(m for m in r["lvl_method_moves"] if m is not None) for r in lists.collect()}
     sets = {u: s for u, s in sets.items() if len(s) >= 5}
@@ -34,6 +34,22 @@ def test_similar_pairs_equal_all_pairs(lists, threshold):
         assert want
 
 
+def test_similar_pairs_across_size_bands(spark):
+    # Made-up move sets: nested sets whose sizes straddle the size bands, a duplicate,
+    # null entries and a set below the minimum size.
+    rows = [(f"u{n}", [f"m{i}" for i in range(n)] + [None]) for n in range(5, 40)]
+    rows += [("dup", [f"m{i}" for i in range(12)] * 2), ("tiny", ["m0", "m1"])]
+    lists = spark.createDataFrame(rows, "url string, lvl_method_moves array<string>")
+    sets = {u: set(m for m in ms if m is not None) for u, ms in rows}
+    sets = {u: s for u, s in sets.items() if len(s) >= 5}
+    for threshold in (0.25, 0.5, 0.7, 0.9):
+        want = {(a, b) for a, b in itertools.combinations(sorted(sets), 2)
+                if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold}
+        got = {(r["url_a"], r["url_b"])
+               for r in es.similar_move_set_pairs(lists, 5, threshold).collect()}
+        assert got == want
+
+
 def test_move_cooccurrence_equals_counting(lists):
     counts = Counter()
     for r in lists.collect():
