@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jsonweave.llm.exact_duplicates import exact_duplicates, without_spaces
+from jsonweave.llm.languages import learn_languages, predict_languages
+from jsonweave.llm.near_duplicates import near_duplicates
 from jsonweave.llm.packing import packed_documents
 from jsonweave.llm.repeated_passages import without_repeated_passages
 
@@ -21,6 +23,19 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def fold(documents: DataFrame, folds: int) -> Column:
+    """The part of the data that a document belongs to, from a checksum of its id."""
+    return F.crc32(documents["doc_id"].cast("string")) % folds
+
+
+def language_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of those that name theirs."""
+    documents = table(spark, base_dir, "documents")
+    model = learn_languages(documents.where(fold(documents, 4) != 2))
+    predicted = predict_languages(documents, model)
+    return predicted.select("doc_id", (fold(predicted, 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents as sequences of at most 2048 tokens: where each piece lies."""
     return packed_documents(table(spark, base_dir, "documents"), tokenizer_file())
@@ -37,3 +52,8 @@ def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> D
     """Words of each document, words removed as repeats, and a digest of what stays."""
     return without_repeated_passages(table(spark, base_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.8 of their five-word shingles."""
+    return near_duplicates(table(spark, base_dir, "documents"))
