@@ -12,6 +12,7 @@ from jsonweave.llm.languages import learn_languages, predict_languages
 from jsonweave.llm.near_duplicates import near_duplicates
 from jsonweave.llm.packing import packed_documents
 from jsonweave.llm.repeated_passages import without_repeated_passages
+from jsonweave.llm.toxicity import REJECTED, learn_toxicity, score_toxicity
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -57,3 +58,12 @@ def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> D
 def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.8 of their five-word shingles."""
     return near_duplicates(table(spark, base_dir, "documents"))
+
+
+def toxicity_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    documents, labels = table(spark, base_dir, "documents"), table(spark, base_dir, "labels")
+    model = learn_toxicity(documents, labels.where(fold(labels, 3) != 1))
+    scored = score_toxicity(documents.select("doc_id", "text"), model)
+    return scored.select("doc_id", (fold(scored, 3) == 1).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= REJECTED).cast("int").alias("predicted"))

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jsonweave.llm.texts import mix, slices, text_bytes, window_codes, word_codes, word_spans
+from jsonweave.llm.texts import expand, mix, slices, text_bytes, window_codes, word_codes, word_spans
 
 WINDOW = 20
 #: Words of the shingles among which each window's minimiser is chosen.
@@ -53,12 +53,6 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, len(change)))
 
 
-def expand(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """All row numbers of the given stretches, one stretch after the other."""
-    before = np.cumsum(counts) - counts
-    return np.repeat(first - before, counts) + np.arange(counts.sum())
-
-
 def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """Stretches of windows whose words also start earlier in the corpus.
 
