@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from jsonweave.llm.exact_duplicates import exact_duplicates, without_spaces
 from jsonweave.llm.languages import learn_languages, predict_languages
 from jsonweave.llm.near_duplicates import near_duplicates
+from jsonweave.llm.nearest import nearest
 from jsonweave.llm.packing import packed_documents
 from jsonweave.llm.repeated_passages import without_repeated_passages
 from jsonweave.llm.toxicity import REJECTED, learn_toxicity, score_toxicity
@@ -67,3 +68,9 @@ def toxicity_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = score_toxicity(documents.select("doc_id", "text"), model)
     return scored.select("doc_id", (fold(scored, 3) == 1).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= REJECTED).cast("int").alias("predicted"))
+
+
+def nearest_by_inner_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best matches, among all other vectors, of every hundredth vector."""
+    embeddings = table(spark, base_dir, "embeddings")
+    return nearest(embeddings, embeddings.where("vec_id % 100 = 0"), 10)
