@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jsonweave.llm.components import components
 from jsonweave.llm.storage import written
-from jsonweave.llm.texts import mix, slices, text_bytes, window_codes, word_codes, word_spans
+from jsonweave.llm.texts import expand, mix, slices, text_bytes, window_codes, word_codes, word_spans
 
 SHINGLE = 5
 PERCENT = 80
@@ -20,6 +20,8 @@ PERCENT = 80
 #: touched with a chance under 1 in 10^8. Sets that need fewer parts use all of them.
 PARTS = 48
 REPEATS = 8
+#: Documents of a candidate group that are compared within one task, twice over.
+GROUP = 512
 
 
 def shingle_sets(batch: pa.RecordBatch, shingle: int) -> list[np.ndarray]:
@@ -129,19 +131,79 @@ def packed_sets(documents: DataFrame, shingle: int) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, "doc_id long, shingles binary")
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets reach the threshold, compared in full."""
+def links_within(names: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect all documents of one group that similar sets connect.
+
+    Every pair is compared, but as two small sets: what each document differs in from the
+    elements that most of the group has. Copies of one original then cost little more than
+    their edits, and documents that share one passage little more than the passage.
+    """
+    size = np.array([len(s) for s in sets])
+    if len(sets) == 2:
+        common = len(np.intersect1d(*sets, assume_unique=True))
+        return [tuple(names)] if 100 * common >= percent * (size.sum() - common) else []
+    values, element = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), size)
+    usual = np.bincount(element) * 2 > len(sets)
+    place = np.cumsum(usual) - 1
+    lacks = np.ones((len(sets), int(usual.sum())), dtype=bool)
+    has = usual[element]
+    lacks[owner[has], place[element[has]]] = False
+    lacking, missing = np.nonzero(lacks)
+    who = np.concatenate((owner[~has], lacking))
+    what = np.concatenate((element[~has], np.flatnonzero(usual)[missing]))
+    differs = np.bincount(who, minlength=len(sets))
+    order = np.argsort(what, kind="stable")
+    holders, starts = who[order], np.searchsorted(what[order], np.arange(len(values) + 1))
+    shared = np.diff(starts)[what] > 1
+    who, what = who[shared], what[shared]
+    order = np.argsort(who, kind="stable")
+    what, edges = what[order], np.searchsorted(who[order], np.arange(len(sets) + 1))
+    label, out = np.arange(len(sets)), []
+    for x in range(len(sets) - 1):
+        mine = what[edges[x]:edges[x + 1]]
+        both = np.bincount(holders[expand(starts[mine], starts[mine + 1] - starts[mine])], minlength=len(sets))
+        common = (size[x] + size - differs[x] - differs + 2 * both) // 2
+        similar = 100 * common >= percent * (size[x] + size - common)
+        for y in np.flatnonzero(similar & (label != label[x])).tolist():
+            if label[y] != label[x]:
+                out.append((names[x], names[y]))
+                label[label == label[y]] = label[x]
+    return out
+
+
+def linked(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect the documents of each group, given rows (leader, doc_id).
+
+    A group of more than GROUP documents is dealt into parts, and each pair of parts is
+    compared in a task of its own, so no task needs more than two parts in memory.
+    """
+    parts = groups.groupBy("leader").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    rows = groups.join(parts, "leader").withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.greatest("parts", F.lit(1)) - 1)))
+    rows = rows.select("leader", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "doc_id")
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, names, members, out = None, [], [], []
         for batch in batches:
-            same = []
-            for x, y in zip(batch.column("of_a"), batch.column("of_b"), strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                same.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
+            for *now, name, shingles in zip(*(batch.column(c).to_pylist() for c in ("leader", "one", "two", "doc_id", "shingles")), strict=True):
+                if now != key:
+                    out += links_within(names, members, percent) if len(names) > 1 else []
+                    key, names, members = now, [], []
+                names.append(name)
+                members.append(np.frombuffer(shingles, np.uint64))
+            yield links_table(out)
+            out = []
+        yield links_table(links_within(names, members, percent) if len(names) > 1 else [])
+
+    place = ["leader", "one", "two"]
+    return rows.join(sets, "doc_id").select(*place, "doc_id", "shingles").repartition(*place).sortWithinPartitions(
+        *place, "doc_id").mapInArrow(compare, "a long, b long")
+
 
-    of_a, of_b = (sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
-    return pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
+def links_table(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
 def near_duplicates(documents: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
@@ -152,12 +214,11 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, shingle: int =
     n_shingles and component_id, the smallest ``doc_id`` of its group.
 
     1. Documents with equal sets are one node from here on.
-    2. Nodes that share a PartEnum signature are candidates. In each signature's group, all
-       are first compared with the node that shares most signatures with others, the likely
-       original of many copies.
-    3. Only nodes that share a signature and are still in different groups are then compared
-       with each other, so that no link is missed and large groups of copies are never
-       expanded into pairs.
+    2. Nodes that share a PartEnum signature are candidates. Each signature is led by its
+       node that shares most signatures with others, the likely original of many copies,
+       and the nodes of all signatures with one leader form a group.
+    3. Each group is searched for links in full, so none is missed, but returns no more links
+       than connect it. Pairs never leave a task.
 
     Documents without words, null texts included, are linked with nothing. Rows that repeat
     a ``doc_id`` are versions of one document, which has all their links; its n_shingles is
@@ -174,22 +235,11 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, shingle: int =
 
     weight = signed.groupBy("doc_id").agg(F.sum("count").alias("weight"))
     leaders = signed.join(weight, "doc_id").groupBy("signature").agg(
-        F.max(F.struct("weight", "doc_id")).getField("doc_id").alias("b"))
-    pairs = written(signed.join(leaders, "signature").where("doc_id <> b")
-                    .select(F.col("doc_id").alias("a"), "b").distinct(), "candidates")
-    sets = written(packed_sets(documents.join(weight, "doc_id", "left_semi"), shingle), "shingle-sets")
-    links = written(linked(pairs, sets, percent), "links")
-
-    groups = components(links)
-    placed = signed.join(groups, signed.doc_id == groups.id, "left").select(
-        "signature", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    open_groups = placed.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    placed = written(placed.join(open_groups.where("least < most").select("signature"), "signature"), "open-signatures")
-    one, other = (placed.select("signature", F.col("doc_id").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab")
-    rest = one.join(other, "signature").where("of_a < of_b").select("a", "b").distinct()
-    rest = rest.join(pairs, ["a", "b"], "left_anti").join(
-        pairs.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")
-    groups = components(links.union(linked(rest, sets, percent)).union(
-        outline.where("n_shingles > 0").join(classes, "digest").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))))
+        F.max(F.struct("weight", "doc_id")).getField("doc_id").alias("leader"))
+    groups = signed.join(leaders, "signature").select("leader", "doc_id").distinct()
+    sets = packed_sets(documents.join(weight, "doc_id", "left_semi"), shingle)
+    links = linked(written(groups, "candidate-groups"), written(sets, "shingle-sets"), percent)
+    same = outline.where("n_shingles > 0").join(classes, "digest").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
+    groups = components(links.union(same))
     return sizes.join(groups, sizes.doc_id == groups.id, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
