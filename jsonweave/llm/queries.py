@@ -9,12 +9,21 @@ from pyspark.sql import functions as F
 
 from jsonweave.llm.exact_duplicates import exact_duplicates, without_spaces
 from jsonweave.llm.languages import learn_languages, predict_languages
+from jsonweave.llm.main_text import main_texts
+from jsonweave.llm.mixing import mix_sources, token_count
 from jsonweave.llm.near_duplicates import near_duplicates
 from jsonweave.llm.nearest import nearest
 from jsonweave.llm.packing import packed_documents
+from jsonweave.llm.repeated_lines import without_repeated_lines
 from jsonweave.llm.repeated_passages import without_repeated_passages
 from jsonweave.llm.toxicity import REJECTED, learn_toxicity, score_toxicity
 
+#: Target weights of the mix, by domain and then language; nodes that are not named weigh 1.
+MIX_WEIGHTS = {("even",): 3.0, ("odd",): 2.0, ("even", "en"): 4.0, ("odd", "en"): 4.0}
+MIX_LEVELS = ["domain", "lang", "source"]
+MIX_SHARE = 0.5
+MIX_EPOCHS = 4
+
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
@@ -74,3 +83,25 @@ def nearest_by_inner_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten best matches, among all other vectors, of every hundredth vector."""
     embeddings = table(spark, base_dir, "embeddings")
     return nearest(embeddings, embeddings.where("vec_id % 100 = 0"), 10)
+
+
+def main_text_of_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article text of every crawled page and its number of characters."""
+    return main_texts(table(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents, less the runs of two or more lines that stood earlier in the corpus."""
+    return without_repeated_lines(table(spark, base_dir, "documents"))
+
+
+def with_domain(documents: DataFrame) -> DataFrame:
+    """Adds the two domains that sources are divided into: even and odd source numbers."""
+    number = F.coalesce(F.regexp_extract("source", r"(\d{1,9})$", 1).try_cast("int"), F.lit(0))
+    return documents.withColumn("domain", F.when(number % 2 == 0, "even").otherwise("odd"))
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents chosen so that domains, languages and sources get their target weights in tokens."""
+    documents = with_domain(table(spark, base_dir, "documents").select("doc_id", "text", "lang", "source"))
+    return mix_sources(documents, MIX_LEVELS, token_count("text", tokenizer_file()), MIX_SHARE, MIX_WEIGHTS, MIX_EPOCHS)

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jsonweave.llm.texts import expand, mix, slices, text_bytes, window_codes, word_codes, word_spans
+from jsonweave.llm.texts import expand, mix, runs, slices, text_bytes, window_codes, word_codes, word_spans
 
 WINDOW = 20
 #: Words of the shingles among which each window's minimiser is chosen.
@@ -43,16 +43,6 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - size)], values[width - size:])
 
 
-def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First row and length of each stretch of rows over which all the columns stay the same."""
-    change = np.zeros(len(columns[0]), dtype=bool)
-    change[:1] = True
-    for c in columns:
-        change[1:] |= c[1:] != c[:-1]
-    first = np.flatnonzero(change)
-    return first, np.diff(np.append(first, len(change)))
-
-
 def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """Stretches of windows whose words also start earlier in the corpus.
 

@@ -124,3 +124,13 @@ def expand(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """All row numbers of the given stretches, one stretch after the other."""
     before = np.cumsum(counts) - counts
     return np.repeat(first - before, counts) + np.arange(counts.sum())
+
+
+def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First row and length of each stretch of rows over which all the columns stay the same."""
+    change = np.zeros(len(columns[0]), dtype=bool)
+    change[:1] = True
+    for c in columns:
+        change[1:] |= c[1:] != c[:-1]
+    first = np.flatnonzero(change)
+    return first, np.diff(np.append(first, len(change)))
