@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Folder for checkpoints and intermediate tables that every executor can reach.
@@ -30,6 +32,18 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from the path where it was found here.
+
+    Needed where the package is not installed but lies in a folder, which then has to be
+    present on all machines.
+    """
+    environment = spark.sparkContext.environment
+    paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if PACKAGE_ROOT not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([PACKAGE_ROOT, *paths])
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared folder, for one run's intermediate output."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex}")
