@@ -12,6 +12,7 @@ from jsonweave.llm.queries import MIX_LEVELS, MIX_WEIGHTS, table, tokenizer_file
 from jsonweave.llm.repeated_lines import without_repeated_lines
 from jsonweave.llm.storage import written
 from jsonweave.llm.toxicity import REJECTED, learn_toxicity, score_toxicity
+from jsonweave.session import share_package
 
 #: Part of the clean corpus' tokens that the mix may use; the rest is what weights leave over.
 MIX_SHARE = 0.8
@@ -25,6 +26,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_line_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents less their repeated runs of lines; those of which nothing is left go."""
+    share_package(spark)
     cut = without_repeated_lines(docs).where(~((F.col("lines_removed") > 0) & ~F.col("text").rlike(r"[^\x20\x09-\x0D]")))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -33,18 +35,21 @@ def without_line_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near duplicates."""
+    share_package(spark)
     copies = near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents chosen, each at most once, towards the target weights of sources."""
+    share_package(spark)
     chosen = mix_sources(with_domain(docs), MIX_LEVELS, token_count("text", tokenizer_file()), MIX_SHARE, MIX_WEIGHTS)
     return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of the remaining documents lies in the training sequences."""
+    share_package(spark)
     return packed_documents(docs, tokenizer_file())
 
 

@@ -17,6 +17,7 @@ from jsonweave.llm.packing import packed_documents
 from jsonweave.llm.repeated_lines import without_repeated_lines
 from jsonweave.llm.repeated_passages import without_repeated_passages
 from jsonweave.llm.toxicity import REJECTED, learn_toxicity, score_toxicity
+from jsonweave.session import share_package
 
 #: Target weights of the mix, by domain and then language; nodes that are not named weigh 1.
 MIX_WEIGHTS = {("even",): 3.0, ("odd",): 2.0, ("even", "en"): 4.0, ("odd", "en"): 4.0}
@@ -26,6 +27,7 @@ MIX_EPOCHS = 4
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    share_package(spark)
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
