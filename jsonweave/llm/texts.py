@@ -46,12 +46,12 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[size]
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Runs of rows whose texts come to about ``SLICE_BYTES``; a longer text stands alone."""
+def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose texts come to ``most`` bytes or less; a longer text stands alone."""
     offsets = text_bytes(batch.column(column))[1]
     start = 0
     while start < batch.num_rows:
-        end = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[start] + most, side="right")) - 1
         end = min(max(end, start + 1), batch.num_rows)
         yield batch.slice(start, end - start)
         start = end

@@ -23,6 +23,8 @@ SPACE = 2 * HASHED
 #: Labelled texts of each class that the model learns from, and n-grams that it keeps.
 TEXTS_PER_CLASS = 4000
 FEATURES = 8192
+#: Bytes of text whose n-grams are held at once.
+SLICE = 1 << 19
 REGULARISATION = 0.0001
 REJECTED = 0.7
 
@@ -60,7 +62,7 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(2 * SPACE, dtype=np.int64)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 row, gram = grams(part, np.ones(SPACE, dtype=bool))
                 total += np.bincount(part.column("toxic").to_numpy()[row] * SPACE + gram, minlength=2 * SPACE)
         at = np.flatnonzero(total)
@@ -111,7 +113,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, texts_per_class: int
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 row, gram = grams(part, wanted)
                 edges = pa.array(np.searchsorted(row, np.arange(part.num_rows + 1)), pa.int32())
                 yield pa.RecordBatch.from_arrays(
@@ -140,7 +142,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFra
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 values = shared.value.scores(part) if shared.value else np.zeros(part.num_rows)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(values)], [*rest, "toxicity"])
 
