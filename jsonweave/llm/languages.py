@@ -84,7 +84,7 @@ class ContextTrees:
         size = [np.bincount(context & ((1 << BITS * k) - 1), weights=counts, minlength=1 << BITS * k)
                 for k in range(ORDER + 1)]
         rows = max(1, TABLE_ENTRIES // (SYMBOLS * len(languages)))
-        least = np.sort(np.concatenate([s[s > 0] for s in size]))[::-1][:rows][-1]
+        least = np.append(np.sort(np.concatenate(size))[::-1], np.zeros(rows + 1))[rows]
         bits = np.full((1, 1, len(languages)), 8.0)  # an unseen byte: one of 256
         row_of, tables, used = np.zeros(1, dtype=np.int64), [], 0
         for k in range(ORDER + 1):
