@@ -9,8 +9,8 @@ import pyarrow as pa
 
 SPACES = b" \t\n\v\f\r"
 SLICE_BYTES = 4 << 20
-_STEP = np.uint64(0x9E3779B97F4A7C13)
-_INVERSE = np.uint64(pow(int(_STEP), -1, 1 << 64))
+STEP = np.uint64(0x9E3779B97F4A7C13)
+_INVERSE = np.uint64(pow(int(STEP), -1, 1 << 64))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -22,7 +22,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)
+_BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64) * STEP)
 _LOWER_CODE = _BYTE_CODE.copy()
 _LOWER_CODE[ord("A"):ord("Z") + 1] = _BYTE_CODE[ord("a"):ord("z") + 1]
 _IS_WORD = np.ones(256, dtype=bool)
@@ -42,7 +42,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     size = 1 << max(16, int(n - 1).bit_length())
     if size not in _POWERS:
         _POWERS.clear()
-        _POWERS[size] = (_powers(_STEP, size), _powers(_INVERSE, size))
+        _POWERS[size] = (_powers(STEP, size), _powers(_INVERSE, size))
     return _POWERS[size]
 
 
@@ -111,12 +111,12 @@ def window_codes(codes: np.ndarray, length: int) -> np.ndarray:
     total, done, block, size = None, 0, codes, 1
     while True:  # windows of 1, 2, 4, ... codes, joined as the bits of the length say
         if length & size:
-            part = block[done:done + count] * np.uint64(pow(int(_STEP), done, 1 << 64))
+            part = block[done:done + count] * np.uint64(pow(int(STEP), done, 1 << 64))
             total = part if total is None else total + part
             done += size
         if done == length:
             return mix(total)
-        block = block[:len(block) - size] + block[size:] * np.uint64(pow(int(_STEP), size, 1 << 64))
+        block = block[:len(block) - size] + block[size:] * np.uint64(pow(int(STEP), size, 1 << 64))
         size *= 2
 
 

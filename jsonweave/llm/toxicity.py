@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from jsonweave.llm.sampling import about_per_value
 from jsonweave.llm.storage import written
-from jsonweave.llm.texts import expand, slices, window_codes
+from jsonweave.llm.texts import STEP, slices
 
 LENGTHS = (3, 4, 5, 6, 7, 8)
-HASHED = 1 << 20
+HASH_BITS = 20
+HASHED = 1 << HASH_BITS
 #: Each hashed n-gram is two features: it occurs, and it occurs more than once.
 SPACE = 2 * HASHED
 #: Labelled texts of each class that the model learns from, and n-grams that it keeps.
@@ -44,13 +45,18 @@ def grams(batch: pa.RecordBatch, wanted: np.ndarray) -> tuple[np.ndarray, np.nda
     size = np.array([len(t) for t in texts])
     points = np.frombuffer("".join(texts).encode("utf-32-le", "replace"), "<u4")
     points = np.where(letters()[np.minimum(points, 0xFFFF)], points, 32).astype(np.uint64)
-    first, found = np.cumsum(size) - size, []
+    end, found = np.cumsum(size), []
     either = wanted[:HASHED] | wanted[HASHED:]
-    for n in LENGTHS:
-        count = np.maximum(size - n + 1, 0)
-        code = (window_codes(points, n) % np.uint64(HASHED)).astype(np.int64)[expand(first, count)]
-        kept = either[code]
-        seen, times = np.unique(np.repeat(np.arange(len(texts)), count)[kept] * SPACE + code[kept], return_counts=True)
+    total = np.zeros(len(points), dtype=np.uint64)
+    for n in range(1, max(LENGTHS) + 1):  # a rolling hash of which the highest bits are used
+        total = total[:len(points) - n + 1] * STEP + points[n - 1:]
+        if n not in LENGTHS:
+            continue
+        code = (total * STEP >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+        at = np.flatnonzero(either[code])
+        text = np.searchsorted(end, at, side="right")
+        whole = at + n <= end[text]
+        seen, times = np.unique(text[whole] * SPACE + code[at[whole]], return_counts=True)
         found += [seen, seen[times > 1] + HASHED]
     both = np.unique(np.concatenate(found))
     both = both[wanted[both % SPACE]]
