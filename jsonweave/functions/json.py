@@ -6,9 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json_object(body: Column | str) -> Column:
-    """True when the text parses as a JSON object; a truncated body or an array is not one."""
-    return F.json_object_keys(body).isNotNull()
+    """True when the whole text is one JSON object, in strict syntax.
+
+    ``from_json`` ignores what follows the first value, so the text is read as the only
+    element of a list: a second value or trailing junk then breaks the list. No field is
+    built. A truncated body, an array or single-quoted keys are no object.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<_: string>>", STRICT)
+    closed = F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
+    return F.coalesce(closed & (F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def usable_filter(status: Column | str, body: Column | str) -> Column:

@@ -31,7 +31,9 @@ def current(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
 
 def entities(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     """Decoded current entity documents with the given columns (default: all)."""
-    return docs.decode_entities(current(spark, base_dir, "entity"), columns or None)
+    return snap.current_documents(
+        landing.fetches(spark, base_dir, "entity"),
+        lambda rows, carry: docs.decode_entities(rows, columns or None, carry))
 
 
 STATS = ["hp", "attack", "defense", "special_attack", "special_defense", "speed"]
@@ -39,7 +41,7 @@ SLOTS = ["type_1", "type_2"]
 
 
 def chains(spark: SparkSession, base_dir: str) -> DataFrame:
-    return docs.decode_chains(current(spark, base_dir, "chain"))
+    return snap.current_documents(landing.fetches(spark, base_dir, "chain"), docs.decode_chains)
 
 
 def type_pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -330,14 +332,14 @@ def move_cooccurrence_top(spark: SparkSession, base_dir: str, k: int = 20) -> Da
 
 def type_membership_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     return an.type_membership_mismatches(
-        members(spark, base_dir), entities(spark, base_dir, *SLOTS), types(spark, base_dir)
+        members(spark, base_dir), entities(spark, base_dir, *SLOTS)
     )
 
 
 def type_advantage_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     from jsonweave.operators.graph import shortest_hops
 
-    edges = ty.double_damage_edges(types(spark, base_dir))
+    edges = ty.double_damage_edges(types(spark, base_dir)).where(F.col("target").isNotNull())
     return shortest_hops(edges, "type_name", "target").select(
         F.col("src").alias("type_name"), "reached", F.col("hops").cast("int")
     )

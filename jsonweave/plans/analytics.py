@@ -93,7 +93,7 @@ def level_learned_histogram(entities: DataFrame, method: str = "level-up") -> Da
 def version_group_level_up_counts(entities: DataFrame, method: str = "level-up") -> DataFrame:
     """Per version group, level-up learning of default forms: details, learners (distinct
     urls), moves (distinct names) and the level range."""
-    flat = moves_flat(defaults(entities)).where(F.col("method") == method)
+    flat = moves_flat(defaults(entities)).where((F.col("method") == method) & F.col("version_group").isNotNull())
     per_url = flat.groupBy("version_group", "url").agg(
         F.count(F.lit(1)).alias("n"), F.min("level").alias("lo"), F.max("level").alias("hi")
     ).groupBy("version_group").agg(
@@ -108,8 +108,8 @@ def version_group_level_up_counts(entities: DataFrame, method: str = "level-up")
         .groupBy("version_group").agg(F.count(F.lit(1)).cast("bigint").alias("moves"))
     )
     return per_url.join(per_move, "version_group", "left").select(
-        "version_group", "details", "learners",
-        F.coalesce("moves", F.lit(0)).cast("bigint").alias("moves"), "min_level", "max_level",
+        "version_group", "details", F.coalesce("moves", F.lit(0)).cast("bigint").alias("moves"),
+        "learners", "min_level", "max_level",
     )
 
 
@@ -124,21 +124,21 @@ def dual_type_pair_counts(entities: DataFrame) -> DataFrame:
 
 
 def type_weakness_counts(entities: DataFrame, types: DataFrame) -> DataFrame:
-    """Per default form: every attacking type that deals double damage to one of its slot
-    types, with the number of its slots it hits."""
+    """Per default form: the types that deal double damage to either of its types.
+
+    One row per entity, with an empty list if there are none. The attackers of each type
+    are one array in a table of a row per type, joined once per slot, so entity rows are
+    neither expanded nor shuffled.
+    """
     attackers = bounded_broadcast(
-        double_damage_edges(types).select(
-            F.col("type_name").alias("attacker"), F.col("target").alias("_t")
-        ),
-        MAX_TYPES * 100,
-    )
-    slots = slot_types(defaults(entities).select("url", "name", "type_1", "type_2"))
-    return (
-        slots.join(attackers, slots["type_name"] == attackers["_t"])
-        .groupBy("url", "attacker")
-        .agg(F.first("name").alias("creature"), F.count(F.lit(1)).cast("bigint").alias("slots_hit"))
-        .select("url", "creature", "attacker", "slots_hit")
-    )
+        double_damage_edges(types).where(F.col("target").isNotNull())
+        .groupBy("target").agg(F.collect_set("type_name").alias("by")), MAX_TYPES)
+    out = defaults(entities).select("url", F.col("name").alias("creature"), "type_1", "type_2")
+    for slot in ("type_1", "type_2"):
+        side = attackers.select(F.col("target").alias(f"_{slot}"), F.col("by").alias(f"by_{slot}"))
+        out = out.join(side, out[slot] == side[f"_{slot}"], "left")
+    names = F.array_sort(F.array_union(*(F.coalesce(f"by_{s}", F.array().cast("array<string>")) for s in ("type_1", "type_2"))))
+    return out.select("url", "creature", F.size(names).alias("weak_to"), names.alias("attackers"))
 
 
 def chain_depth_distribution(chain_table: DataFrame) -> DataFrame:
@@ -158,11 +158,10 @@ def species_chain_roots(nodes: DataFrame) -> DataFrame:
 
 def unmatched_chain_species(nodes: DataFrame, entities: DataFrame) -> DataFrame:
     """Chain nodes whose species name equals no entity name (any form). An unmatched root
-    drops its whole chain from the stat-gain edges; another node drops its own edges."""
+    (level 0) drops its whole chain from the stat-gain edges; another node drops its own edges."""
     names = entities.where(F.col("name").isNotNull()).select(F.col("name").alias("_n"))
     return nodes.join(names, nodes["species"] == names["_n"], "left_anti").select(
-        "url", "id", "species", F.col("level").cast("int"),
-        F.when(F.col("level") == 0, "chain").otherwise("edges").alias("drops"),
+        "url", "id", "species", F.col("level").cast("int")
     )
 
 
@@ -285,8 +284,9 @@ def entity_stat_totals(entities: DataFrame) -> DataFrame:
 
 
 def type_stat_averages(entities: DataFrame) -> DataFrame:
-    """Per type, over default forms pooled over both slots: count and mean stats."""
-    rows = slot_types(defaults(entities))
+    """Per type, over default forms that have it in either slot: count and mean stats. An
+    entity with the same type in both slots counts once."""
+    rows = slot_types(defaults(entities), distinct=True)
     return rows.groupBy("type_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("entities"),
         *[F.avg(s).alias(f"avg_{s}") for s in STAT_NAMES],
@@ -308,22 +308,18 @@ def move_cooccurrence_top(lists: DataFrame, k: int = 20) -> DataFrame:
     return counts.orderBy(F.desc("entities"), "move_a", "move_b").limit(k)
 
 
-def type_membership_mismatches(members: DataFrame, entities: DataFrame, types: DataFrame) -> DataFrame:
+def type_membership_mismatches(members: DataFrame, entities: DataFrame) -> DataFrame:
     """Disagreements between type member lists and entity type slots, both directions.
 
-    ``listed_not_slotted``: a type lists an entity whose current document lacks that type;
-    ``slotted_not_listed``: an entity has a slot type, with a type document, that does not
-    list it. Only entities with a current document are checked.
+    ``member_only``: a type lists an entity whose current document lacks that type.
+    ``entity_only``: an entity has a slot type whose members do not include it. Only
+    entities with a current document are checked.
     """
     listed = members.select("type_name", F.col("member_url").alias("url"), F.lit(True).alias("_l"))
     slotted = slot_types(entities.select("url", "type_1", "type_2"), distinct=True).select(
         "type_name", "url", F.lit(True).alias("_s")
     )
-    known_types = types.select("type_name").distinct()
-    known_urls = entities.select("url")
     both = listed.join(slotted, ["type_name", "url"], "full_outer")
-    a = both.where(F.col("_s").isNull()).join(known_urls, "url", "left_semi").select(
-        "type_name", "url", F.lit("listed_not_slotted").alias("issue"))
-    b = both.where(F.col("_l").isNull()).join(known_types, "type_name", "left_semi").select(
-        "type_name", "url", F.lit("slotted_not_listed").alias("issue"))
-    return a.unionByName(b)
+    listed_only = both.where(F.col("_s").isNull()).join(entities.select("url"), "url", "left_semi")
+    return listed_only.select(F.lit("member_only").alias("side"), "type_name", "url").unionByName(
+        both.where(F.col("_l").isNull()).select(F.lit("entity_only").alias("side"), "type_name", "url"))

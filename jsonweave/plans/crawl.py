@@ -102,12 +102,12 @@ def fetch_resume_queue(entries: DataFrame, fetch_log: DataFrame,
 
 
 def unlisted_documents(entries: DataFrame, fetch_log: DataFrame,
-                       kinds: tuple[str, ...] = ("entity", "chain")) -> DataFrame:
-    """Current documents of ``kinds`` whose url no current index page lists."""
-    mapping = F.create_map(*[x for k, v in LISTED_KIND.items() for x in (F.lit(k), F.lit(v))])
-    listed = entries.select(mapping[F.col("kind")].alias("kind"), "url")
-    docs = current_bodies(fetch_log.where(F.col("kind").isin(*kinds)), ["kind", "url"])
-    return docs.join(listed, ["kind", "url"], "left_anti").select("kind", "url", "fetched_at")
+                       kinds: tuple[str, ...] = ("creature", "evolution-chain")) -> DataFrame:
+    """Documents of the listed ``kinds`` with a usable fetch whose url no current index page lists."""
+    listed_as = F.create_map(*[F.lit(x) for k, v in LISTED_KIND.items() for x in (v, k)])
+    docs = fetch_log.where(usable_filter("status", "body")).select(listed_as[F.col("kind")].alias("kind"), "url")
+    docs = docs.where(F.col("kind").isin(*kinds)).distinct()
+    return docs.join(entries.select("kind", "url"), ["kind", "url"], "left_anti").select("kind", "url")
 
 
 def requests_per_url(fetch_log: DataFrame) -> DataFrame:
@@ -214,10 +214,15 @@ def entity_field_type_report(current: DataFrame) -> DataFrame:
 
 def crawl_coverage(entries: DataFrame, fetch_log: DataFrame) -> DataFrame:
     """Per listed kind: listed urls, those with a usable fetch, those fetched but never
-    usable, those never fetched, and the usable share."""
+    usable, those never fetched, and the usable share.
+
+    A type is listed by its plain url but fetched in member pages, so a type's fetches
+    count for the url without its query string.
+    """
     mapping = F.create_map(*[x for k, v in LISTED_KIND.items() for x in (F.lit(k), F.lit(v))])
     listed = entries.withColumn("_fk", mapping[F.col("kind")])
-    state = fetch_state(fetch_log).withColumnRenamed("kind", "_fk")
+    plain = F.when(F.col("kind") == "type", F.substring_index("url", "?", 1)).otherwise(F.col("url"))
+    state = fetch_state(fetch_log.withColumn("url", plain)).withColumnRenamed("kind", "_fk")
     joined = listed.join(state, ["_fk", "url"], "left")
     return joined.groupBy("kind").agg(
         F.count(F.lit(1)).cast("bigint").alias("listed"),

@@ -37,8 +37,10 @@ ENTITY_SOURCES = {
 ALL_ENTITY_COLUMNS = list(ENTITY_SOURCES)
 
 
-def decode_entities(current: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Entity bodies as typed rows: ``url`` and the requested ``columns`` (default: all).
+def decode_entities(current: DataFrame, columns: Sequence[str] | None = None,
+                    carry: Sequence[str] = ()) -> DataFrame:
+    """Entity bodies as typed rows: ``url`` and the requested ``columns`` (default: all),
+    and the columns of ``current`` named in ``carry``.
 
     The body is parsed once, with a schema holding only the fields the columns need, so a
     query reading heights never builds move lists. Types and stats are read by array
@@ -49,7 +51,7 @@ def decode_entities(current: DataFrame, columns: Sequence[str] | None = None) ->
     columns = list(columns or ALL_ENTITY_COLUMNS)
     fields = {f for c in columns for f in ENTITY_SOURCES[c]}
     schema = StructType([f for f in schemas.ENTITY.fields if f.name in fields])
-    d = current.select("url", F.from_json("body", schema).alias("d"))
+    d = current.select("url", *carry, F.from_json("body", schema).alias("d"))
     types = F.col("d.types")
     stats = F.col("d.stats")
     exprs = {
@@ -66,7 +68,7 @@ def decode_entities(current: DataFrame, columns: Sequence[str] | None = None) ->
         "url_type_1": strict_string(F.get(types, 0)["type"]["url"]),
         "url_type_2": strict_string(F.get(types, 1)["type"]["url"]),
         **{n: F.get(stats, i)["base_stat"] for i, n in enumerate(schemas.STAT_NAMES)},
-        "n_moves": F.coalesce(F.size("d.moves"), F.lit(0)),
+        "n_moves": F.size(empty_if_null(F.col("d.moves"))),
         "stats": stats,
         "types": F.transform(types, lambda t: F.struct(
             t["slot"].alias("slot"),
@@ -76,7 +78,7 @@ def decode_entities(current: DataFrame, columns: Sequence[str] | None = None) ->
         "moves": F.col("d.moves"),
         "abilities": F.col("d.abilities"),
     }
-    return d.select("url", *[exprs[c].alias(c) for c in columns if c != "url"])
+    return d.select("url", *carry, *[exprs[c].alias(c) for c in columns if c != "url"])
 
 
 def defaults(entities: DataFrame) -> DataFrame:
@@ -84,17 +86,18 @@ def defaults(entities: DataFrame) -> DataFrame:
     return entities.where(F.col("is_default"))
 
 
-def decode_chains(current: DataFrame) -> DataFrame:
+def decode_chains(current: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Chain bodies read three levels deep: url, id, root, children, first_child_children,
     branching and the ``tree`` struct (root with children and grandchildren)."""
-    d = current.select("url", F.from_json("body", schemas.CHAIN).alias("d"))
+    d = current.select("url", *carry, F.from_json("body", schemas.CHAIN).alias("d"))
     kids = empty_if_null(F.col("d.chain.evolves_to"))
     return d.select(
         "url",
+        *carry,
         F.col("d.id").alias("id"),
         F.col("d.chain.species.name").alias("root"),
         F.size(kids).alias("children"),
-        F.coalesce(F.size(F.get(kids, 0)["evolves_to"]), F.lit(0)).alias("first_child_children"),
+        F.size(empty_if_null(F.get(kids, 0)["evolves_to"])).alias("first_child_children"),
         F.coalesce(branches_near_root(F.col("d.chain")), F.lit(False)).alias("branching"),
         F.col("d.chain").alias("tree"),
     )

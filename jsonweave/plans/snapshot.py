@@ -8,13 +8,14 @@ lowest). All choices are struct maxima per key, which Spark combines map-side.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jsonweave.functions.json import usable, usable_filter
 from jsonweave.operators.latest import best_per_key, smallest_first
+from jsonweave.session import materialize
 
 SNAPSHOT_COLUMNS = ["fetched_at", "status", "body", "error", "usable", "attempts"]
 
@@ -61,6 +62,28 @@ def snapshot_as_of(fetches: DataFrame, as_of, keys: Sequence[str] = ("url",)) ->
     return snapshot(fetches.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp")), keys)
 
 
+def current_documents(fetches: DataFrame, decode: Callable[[DataFrame, Sequence[str]], DataFrame]) -> DataFrame:
+    """What ``decode`` reads from the current body of each url, without moving bodies.
+
+    ``decode(rows, carry)`` turns rows with url and body into decoded rows, keeping the
+    columns in ``carry``. Every usable body is decoded where it is read; only the decoded
+    fields and a hash of the body are shuffled. Where different bodies share a url's latest
+    time, the greatest text decides, and just those urls are read again.
+    """
+    good = fetches.where(usable_filter("status", "body"))
+    rows = decode(good.withColumn("_body", F.xxhash64("body")), ["fetched_at", "_body"])
+    names = [c for c in rows.columns if c not in ("url", "fetched_at", "_body")]
+    best = materialize(rows.groupBy("url").agg(
+        F.max_by(F.struct("_body", *names), F.struct("fetched_at", "_body")).alias("row"),
+        F.max_by("_body", F.struct("fetched_at", F.bitwise_not("_body"))).alias("_other")))
+    clear = F.col("row._body") == F.col("_other")
+    out = best.where(clear).select("url", *[F.col(f"row.{c}").alias(c) for c in names])
+    tied = best.where(~clear).select("url")
+    if tied.isEmpty():
+        return out
+    return out.unionByName(decode(current_bodies(fetches.join(tied, "url", "left_semi")), []))
+
+
 def current_bodies(fetches: DataFrame, keys: Sequence[str] = ("url",)) -> DataFrame:
     """The current body of each URL: its latest usable fetch, ties to the greatest body.
 

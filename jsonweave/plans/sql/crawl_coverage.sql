@@ -10,7 +10,7 @@ WITH pages AS (
 ), logs AS (
   SELECT 'creature' AS kind, * FROM entity_fetches
   UNION ALL SELECT 'evolution-chain', * FROM chain_fetches
-  UNION ALL SELECT 'type', * FROM type_fetches
+  UNION ALL SELECT 'type', * REPLACE (split_part(url, '?', 1) AS url) FROM type_fetches
 ), state AS (
   SELECT kind, url, bool_or(COALESCE(status = 200 AND (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END), false)) AS any_usable
   FROM logs GROUP BY kind, url

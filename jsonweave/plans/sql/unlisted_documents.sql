@@ -10,11 +10,7 @@ WITH pages AS (
   WHERE url IS NOT NULL GROUP BY kind, url
 ),
 docs AS (
-  SELECT kind, url, fetched_at FROM (
-    SELECT kind, url, fetched_at, row_number() OVER (PARTITION BY kind, url ORDER BY fetched_at DESC, body DESC) AS rn
-    FROM (SELECT 'entity' AS kind, * FROM entity_fetches UNION ALL SELECT 'chain', * FROM chain_fetches)
-    WHERE (status = 200 AND (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END))) WHERE rn = 1
+  SELECT DISTINCT kind, url FROM (SELECT 'creature' AS kind, * FROM entity_fetches UNION ALL SELECT 'evolution-chain', * FROM chain_fetches)
+  WHERE status = 200 AND (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)
 )
-SELECT d.kind, d.url, d.fetched_at FROM docs d
-WHERE NOT EXISTS (SELECT 1 FROM entries e WHERE e.url = d.url
-  AND ((e.kind = 'creature' AND d.kind = 'entity') OR (e.kind = 'evolution-chain' AND d.kind = 'chain')))
+SELECT kind, url FROM docs d WHERE NOT EXISTS (SELECT 1 FROM entries e WHERE e.url = d.url AND e.kind = d.kind)

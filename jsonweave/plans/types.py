@@ -43,23 +43,25 @@ def type_documents(pages: DataFrame) -> DataFrame:
 
 def type_members(pages: DataFrame) -> DataFrame:
     """Member links of every type over all its pages: type_name, member_url, member_name,
-    slot; one row per (type_name, member_url)."""
-    return (
+    slot; one row per (type_name, member_url), as its latest page gives it (ties: the
+    smallest page url, then the first element)."""
+    elements = (
         pages.where(F.col("type_name").isNotNull())
-        .select("type_name", F.explode("members").alias("m"))
+        .select("type_name", "url", "fetched_at", F.posexplode("members").alias("position", "m"))
         .where(F.col("m.url").isNotNull())
-        .groupBy("type_name", F.col("m.url").alias("member_url"))
-        .agg(F.min("m.name").alias("member_name"), F.min("m.slot").alias("slot"))
+        .select("type_name", F.col("m.url").alias("member_url"), "url", "fetched_at", "position",
+                F.col("m.name").alias("member_name"), F.col("m.slot").alias("slot"))
     )
+    return best_per_key(
+        elements, ["type_name", "member_url"], [-F.unix_micros("fetched_at"), F.col("url"), F.col("position")],
+        payload=["member_name", "slot"], smallest=True,
+    ).select("type_name", "member_url", "member_name", "slot")
 
 
 def double_damage_edges(types: DataFrame) -> DataFrame:
-    """The directed relation type_name -> target, one row per distinct pair."""
-    return (
-        types.select("type_name", F.explode("double_damage_to").alias("target"))
-        .where(F.col("target").isNotNull())
-        .distinct()
-    )
+    """The directed relation type_name -> target, one row per element of each type's list
+    with its zero-based position."""
+    return types.select("type_name", F.posexplode("double_damage_to").alias("position", "target"))
 
 
 def slot_types(entities: DataFrame, distinct: bool = False) -> DataFrame:
@@ -71,11 +73,11 @@ def slot_types(entities: DataFrame, distinct: bool = False) -> DataFrame:
 
 
 def type_population(entities: DataFrame) -> DataFrame:
-    """Default forms per type, pooled over both slots: type_name, entities."""
+    """Default forms per type, pooled over both slots: type_name, population."""
     return (
         slot_types(defaults(entities).select("type_1", "type_2"))
         .groupBy("type_name")
-        .agg(F.count(F.lit(1)).alias("entities"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("population"))
     )
 
 
@@ -86,7 +88,7 @@ def advantage_weights(entities: DataFrame, types: DataFrame) -> DataFrame:
     return (
         targets.join(pop.withColumnRenamed("type_name", "target"), "target", "left")
         .groupBy("type_name")
-        .agg(F.coalesce(F.sum("entities"), F.lit(0)).cast("bigint").alias("weight"))
+        .agg(F.coalesce(F.sum("population"), F.lit(0)).cast("bigint").alias("weight"))
     )
 
 
