@@ -415,7 +415,15 @@ def entity_changes_between(spark: SparkSession, base_dir: str, t1: str = DEFAULT
 
 
 def entity_field_type_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cr.entity_field_type_report(current(spark, base_dir, "entity"))
+    """JSON kinds of each top-level field, documents with a repeated key inside included."""
+    # Spark rejects such a document as a VARIANT unless this is set while the plan runs.
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        return materialize(cr.entity_field_type_report(current(spark, base_dir, "entity")))
+    finally:
+        spark.conf.set(setting, before)
 
 
 # Estimates and models ---------------------------------------------------------------------
@@ -447,30 +455,33 @@ def base_experience_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Streams, refresh and fetch ------------------------------------------------------------------
 
-def entity_snapshot_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The entity snapshot maintained from the entity fetch log read as a stream."""
+def entity_snapshot_stream(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """The entity snapshot maintained from the entity fetch log read as a stream. Table and
+    progress lie below ``out``, from where a later call goes on."""
     from jsonweave.streaming import jobs as sj
 
-    work = scratch_path(spark, "entity_snapshot_stream")
+    work = out or scratch_path(spark, "entity_snapshot_stream")
     return sj.entity_snapshot_stream(
         spark, landing.table_path(base_dir, "entity_fetches"), f"{work}/out", f"{work}/checkpoint"
     )
 
 
-def fetch_status_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Requests and failures per kind, UTC hour and status over the three fetch streams."""
+def fetch_status_hourly_stream(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Requests and failures per kind, UTC hour and status over the three fetch streams;
+    goes on from what lies below ``out``."""
     from jsonweave.streaming import jobs as sj
 
-    work = scratch_path(spark, "fetch_status_hourly_stream")
+    work = out or scratch_path(spark, "fetch_status_hourly_stream")
     sources = {k: landing.table_path(base_dir, t) for k, t in landing.FETCH_TABLES.items()}
     return sj.fetch_status_hourly_stream(spark, sources, f"{work}/out", f"{work}/checkpoint")
 
 
-def first_seen_entities_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each entity url once, at its first usable fetch, from the entity fetch stream."""
+def first_seen_entities_stream(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Each entity url once, at its first usable fetch, from the entity fetch stream; goes on
+    from what lies below ``out``."""
     from jsonweave.streaming import jobs as sj
 
-    work = scratch_path(spark, "first_seen_entities_stream")
+    work = out or scratch_path(spark, "first_seen_entities_stream")
     return sj.first_seen_entities_stream(
         spark, landing.table_path(base_dir, "entity_fetches"), f"{work}/out", f"{work}/checkpoint"
     )

@@ -11,9 +11,11 @@ from jsonweave.operators.joins import bounded_broadcast
 from jsonweave.operators.nested import empty_if_null
 from jsonweave.plans.documents import defaults
 from jsonweave.schemas import STAT_NAMES
+from jsonweave.session import materialize
 
 # The move vocabulary is broadcast up to this many distinct names.
-MAX_MOVES = 5_000_000
+MAX_MOVES = 1_000_000
+ROUNDING = 1e-6
 
 
 def approx_move_learners(entities: DataFrame) -> DataFrame:
@@ -41,10 +43,12 @@ def approx_stat_quantiles(entities: DataFrame, accuracy: int = 10_000) -> DataFr
         ])).alias("r")
     ).select("r.measure", "r.value")
     q = F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy)
-    return stacked.groupBy("measure").agg(
-        F.count("value").cast("bigint").alias("n"), q.alias("_q")
-    ).select(
-        "measure", "n",
+    every = stacked.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
+    found = stacked.groupBy("measure").agg(
+        F.count("value").alias("n"), q.alias("_q")
+    )
+    return every.join(found, "measure", "left").select(
+        "measure", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
         F.get("_q", 0).cast("int").alias("p50"),
         F.get("_q", 1).cast("int").alias("p90"),
         F.get("_q", 2).cast("int").alias("p99"),
@@ -82,7 +86,9 @@ def similar_move_set_pairs(lists: DataFrame, min_moves: int = 5, threshold: floa
     ranked = tokens.join(freq, "move").groupBy("url", "n").agg(
         F.array_sort(F.collect_list(F.struct("df", "move"))).alias("ordered")
     )
-    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold)).cast("int") + 1
+    # A product such as 100 * 0.55 may come out a little above the whole number it stands
+    # for. ROUNDING keeps such sets in; the exact comparison at the end decides.
+    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - ROUNDING).cast("int") + 1
     prefixes = ranked.select(
         "url", "n", F.explode(F.slice("ordered", 1, prefix_len)).alias("t")
     ).select("url", "n", F.col("t.move").alias("move"))
@@ -103,8 +109,8 @@ def similar_move_set_pairs(lists: DataFrame, min_moves: int = 5, threshold: floa
     cand = (
         a.join(b, ["move", "band"])
         .where((F.col("url_a") < F.col("url_b"))
-               & (F.col("nb") >= F.col("na") * threshold)
-               & (F.col("na") >= F.col("nb") * threshold))
+               & (F.col("nb") >= F.col("na") * threshold - ROUNDING)
+               & (F.col("na") >= F.col("nb") * threshold - ROUNDING))
         .select("url_a", "url_b").distinct()
     )
     sa = sets.select(F.col("url").alias("url_a"), F.col("s").alias("sa"))
@@ -120,7 +126,8 @@ def similar_move_set_pairs(lists: DataFrame, min_moves: int = 5, threshold: floa
 
 def base_experience_model(entities: DataFrame) -> DataFrame:
     """Least-squares fit of base experience on the six stats; predictions for every default
-    form with all six stats. Uses the normal-equation solver, which is deterministic."""
+    form with all six stats. Uses the normal-equation solver, which is deterministic.
+    Predictions are null if no default form has a base experience to learn from."""
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
@@ -134,7 +141,9 @@ def base_experience_model(entities: DataFrame) -> DataFrame:
         rows.select("url", "creature", F.col("base_experience").cast("double").alias("label"),
                     *[F.col(s).cast("double").alias(s) for s in STAT_NAMES])
     )
-    model = LinearRegression(solver="normal", regParam=0.0, fitIntercept=True).fit(
-        assembled.where(F.col("label").isNotNull())
-    )
+    assembled = materialize(assembled)
+    labelled = assembled.where(F.col("label").isNotNull())
+    if labelled.isEmpty():
+        return assembled.select("url", "creature", F.lit(None).cast("double").alias("predicted"))
+    model = LinearRegression(solver="normal", regParam=0.0, fitIntercept=True).fit(labelled)
     return model.transform(assembled).select("url", "creature", F.col("prediction").alias("predicted"))

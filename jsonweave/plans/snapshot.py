@@ -62,22 +62,33 @@ def snapshot_as_of(fetches: DataFrame, as_of, keys: Sequence[str] = ("url",)) ->
     return snapshot(fetches.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp")), keys)
 
 
-def current_documents(fetches: DataFrame, decode: Callable[[DataFrame, Sequence[str]], DataFrame]) -> DataFrame:
+Decode = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+
+def latest_decoded(fetches: DataFrame, decode: Decode) -> DataFrame:
+    """Per url, the ``row`` decoded from its latest usable body with the greatest hash, and
+    the smallest hash at that time as ``other``: they differ if several bodies are latest.
+
+    Bodies are decoded where they are read; only fields and hashes are shuffled.
+    """
+    good = fetches.where(usable_filter("status", "body"))
+    rows = decode(good.withColumn("_hash", F.xxhash64("body")), ["fetched_at", "_hash"])
+    names = [c for c in rows.columns if c not in ("url", "fetched_at")]
+    return rows.groupBy("url").agg(
+        F.max_by(F.struct(*names), F.struct("fetched_at", "_hash")).alias("row"),
+        F.max_by("_hash", F.struct("fetched_at", F.bitwise_not("_hash"))).alias("other"))
+
+
+def current_documents(fetches: DataFrame, decode: Decode) -> DataFrame:
     """What ``decode`` reads from the current body of each url, without moving bodies.
 
     ``decode(rows, carry)`` turns rows with url and body into decoded rows, keeping the
-    columns in ``carry``. Every usable body is decoded where it is read; only the decoded
-    fields and a hash of the body are shuffled. Where different bodies share a url's latest
-    time, the greatest text decides, and just those urls are read again.
+    columns in ``carry``. Where different bodies share a url's latest time, the greatest
+    text decides, and just those urls are read again.
     """
-    good = fetches.where(usable_filter("status", "body"))
-    rows = decode(good.withColumn("_body", F.xxhash64("body")), ["fetched_at", "_body"])
-    names = [c for c in rows.columns if c not in ("url", "fetched_at", "_body")]
-    best = materialize(rows.groupBy("url").agg(
-        F.max_by(F.struct("_body", *names), F.struct("fetched_at", "_body")).alias("row"),
-        F.max_by("_body", F.struct("fetched_at", F.bitwise_not("_body"))).alias("_other")))
-    clear = F.col("row._body") == F.col("_other")
-    out = best.where(clear).select("url", *[F.col(f"row.{c}").alias(c) for c in names])
+    best = materialize(latest_decoded(fetches, decode))
+    clear = F.col("row._hash") == F.col("other")
+    out = best.where(clear).select("url", "row.*").drop("_hash")
     tied = best.where(~clear).select("url")
     if tied.isEmpty():
         return out

@@ -1,8 +1,8 @@
 """The refresh job: landing tables in, snapshot, decoded tables and answers out.
 
 Every table is written under its own name in ``out`` and recorded in ``out/_manifest`` once
-it is complete. A rerun after a stop skips recorded tables and rewrites any table that was
-not recorded, so it ends with the same tables and counts and never doubles a row. Each step
+it is complete, with a digest of the input it was made from. A rerun after a stop skips
+tables recorded for the same input and rewrites all others, so it ends with the same tables and counts and never doubles a row. Each step
 reads the tables written before it, so answers come only from complete decoded tables.
 """
 
@@ -31,17 +31,18 @@ PUBLISHED = [
 
 
 class _Run:
-    def __init__(self, spark: SparkSession, out: str):
+    def __init__(self, spark: SparkSession, out: str, source: str):
         self.spark = spark
+        self.source = source
         self.out = out.rstrip("/")
         self.done = self.manifest()
 
     def manifest(self) -> dict[str, int]:
         try:
-            rows = self.spark.read.parquet(f"{self.out}/_manifest").collect()
+            rows = self.spark.read.option("mergeSchema", "true").parquet(f"{self.out}/_manifest").collect()
         except AnalysisException:
             return {}
-        return {r["table_name"]: r["rows"] for r in rows}
+        return {r["table_name"]: r["rows"] for r in rows if r.asDict().get("source") == self.source}
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.out}/{name}")
@@ -51,17 +52,25 @@ class _Run:
             return
         build().write.mode("overwrite").parquet(f"{self.out}/{name}")
         n = self.table(name).count()
-        self.spark.createDataFrame([(name, n)], "table_name string, rows bigint").coalesce(1).write.mode(
+        self.spark.createDataFrame([(name, n, self.source)], "table_name string, rows bigint, source string").coalesce(1).write.mode(
             "append"
         ).parquet(f"{self.out}/_manifest")
         self.done[name] = n
 
 
+def input_digest(spark: SparkSession, base_dir: str) -> str:
+    """A digest of which fetches the landing tables hold, read without their bodies."""
+    pages = landing.index_pages(spark, base_dir).select(F.lit("page").alias("kind"), F.col("page_url").alias("url"), "fetched_at", "status")
+    rows = landing.fetch_log(spark, base_dir).select("kind", "url", "fetched_at", "status").unionByName(pages)
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64("kind", "url", "fetched_at", "status").cast("decimal(38,0)"))).first()
+    return f"{count}:{total}"
+
+
 def refresh_and_answer(spark: SparkSession, base_dir: str, out: str,
                        type_name: str = "dusk", k: int = 7) -> DataFrame:
     """Builds every published table in ``out`` (resuming after a stop) and returns one row
     per published table with its row count."""
-    run = _Run(spark, out)
+    run = _Run(spark, out, input_digest(spark, base_dir))
 
     def fetched() -> DataFrame:
         return landing.fetch_log(spark, base_dir)

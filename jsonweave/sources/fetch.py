@@ -29,21 +29,41 @@ Transport = Callable[[str, float], tuple]
 RETRY_STATUS = {429, 500, 502, 503, 504}
 # Error prefix of a host name that does not resolve; retrying it does not help.
 NO_HOST = "name resolution failed"
+# Error prefix of a url that cannot be requested at all.
+NOT_REQUESTED = "not requested"
+# Urls whose bodies are held at once in a task.
+CHUNK = 64
 
 
 def http_transport(url: str, timeout: float) -> tuple:
-    """GET with the standard library; a non-2xx answer keeps its status and body."""
+    """GET with the standard library; a non-2xx answer keeps its status and body.
+
+    Whatever goes wrong comes back as an error, malformed urls and broken answers included.
+    Only http and https are followed, as urls come from crawled documents. A body that is
+    not UTF-8 is an error too, since its text could not be kept as received.
+    """
+    import http.client
     import socket
     import urllib.error
     import urllib.request
 
-    request = urllib.request.Request(url, headers={"Accept": "application/json"})
+    if not url.lower().startswith(("http://", "https://")):
+        return None, None, f"{NOT_REQUESTED}: not an http or https url"
     try:
+        request = urllib.request.Request(url, headers={"Accept": "application/json"})
         with urllib.request.urlopen(request, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8", errors="replace"), None
+            return resp.status, resp.read().decode("utf-8"), None
     except urllib.error.HTTPError as e:
-        body = e.read().decode("utf-8", errors="replace") if e.fp is not None else None
-        return e.code, (body if e.code == 404 else None), f"HTTP {e.code}"
+        body = e.read().decode("utf-8", errors="replace") if e.code == 404 and e.fp is not None else None
+        return e.code, body, f"HTTP {e.code}"
+    except UnicodeDecodeError:
+        return None, None, "body is not UTF-8"
+    except http.client.InvalidURL as e:
+        return None, None, f"{NOT_REQUESTED}: {e}"
+    except http.client.HTTPException as e:
+        return None, None, f"broken answer: {type(e).__name__}"
+    except ValueError as e:
+        return None, None, f"{NOT_REQUESTED}: {e}"
     except (socket.timeout, TimeoutError):
         return None, None, f"read timeout after {timeout:g}s"
     except urllib.error.URLError as e:
@@ -64,7 +84,7 @@ def fetch_one(url: str, transport: Transport, timeout: float, retries: int,
         rows.append((url, at, status, body, error))
         if status is not None and status not in RETRY_STATUS:
             break
-        if status is None and error is not None and error.startswith(NO_HOST):
+        if status is None and error is not None and error.startswith((NO_HOST, NOT_REQUESTED)):
             break
         if attempt < retries:
             time.sleep(backoff * (2 ** attempt))
@@ -76,11 +96,13 @@ def _fetcher(transport: Transport, concurrency: int, timeout: float, retries: in
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
             for batch in batches:
-                results = pool.map(
-                    lambda u: fetch_one(u, transport, timeout, retries, backoff), batch["url"]
-                )
-                rows = [r for attempts in results for r in attempts]
-                yield pd.DataFrame(rows, columns=[f.name for f in FETCH.fields])
+                for start in range(0, len(batch), CHUNK):
+                    results = pool.map(
+                        lambda u: fetch_one(u, transport, timeout, retries, backoff),
+                        batch["url"].iloc[start:start + CHUNK],
+                    )
+                    rows = [r for attempts in results for r in attempts]
+                    yield pd.DataFrame(rows, columns=[f.name for f in FETCH.fields])
     return run
 
 

@@ -4,6 +4,9 @@ that do not depend on the number of shuffle partitions."""
 import pytest
 
 from jsonweave import jobs
+from jsonweave.plans.documents import decode_entities
+from jsonweave.plans.snapshot import latest_decoded
+from jsonweave.sources import landing
 from tests.compare import spark_rows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF", "FlatMapGroupsInPandas")
@@ -22,8 +25,21 @@ def test_no_python_after_the_fetch(spark, sf0001, name):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
+def narrow(spark, base):
+    """Name and height per url, as the questions about current entities read them."""
+    return latest_decoded(landing.fetches(spark, base, "entity"),
+                          lambda rows, carry: decode_entities(rows, ["name", "height"], carry))
+
+
+def test_bodies_stay_where_they_are_read(spark, sf0001):
+    plan = narrow(spark, sf0001)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    exchanges = [part for part in plan.split("\n\n") if ") Exchange" in part.split("\n")[0]]
+    assert exchanges and all("body#" not in part for part in exchanges), plan
+
+
 def test_scan_reads_only_needed_columns(spark, sf0001):
-    plan = plan_of(jobs.level_up_move_lists(spark, sf0001))
+    plan = plan_of(narrow(spark, sf0001))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scans and all("error" not in s.split("ReadSchema")[-1] for s in scans), scans
 
@@ -49,7 +65,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001, name):
     assert a == b
 
 
-@pytest.mark.parametrize("name", ["entity_documents", "branching_chain_count", "type_advantage_scores",
+@pytest.mark.parametrize("name", ["entity_documents", "chain_documents", "branching_chain_count", "type_advantage_scores",
                                   "chain_edges", "edge_stat_deltas", "entity_type_slots"])
 def test_results_do_not_depend_on_ansi_mode(spark, sf0001, name):
     before = spark.conf.get("spark.sql.ansi.enabled")
