@@ -145,7 +145,7 @@ def fetch_quarantine(spark: SparkSession, base_dir: str, out: str | None = None)
     return table.commit(quarantine_rows(landing.fetch_log(spark, base_dir)))
 
 
-# The reference questions ---------------------------------------------------------------
+# Questions about the records ---------------------------------------------------------------
 
 def tallest_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     return q.tallest_entities(materialize(entities(spark, base_dir, "name", "height")))

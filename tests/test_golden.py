@@ -1,4 +1,4 @@
-"""The questions of the original scripts over a hand-checked fixture."""
+"""The main questions over a small crawl whose answers were worked out by hand."""
 
 import pytest
 
