@@ -15,19 +15,21 @@ HOUR_MICROS = 3_600_000_000
 
 
 def number_runs(df: DataFrame, key: str, ts: str, value: str,
-                bucket_micros: int = HOUR_MICROS) -> DataFrame:
-    """Adds ``run``: 1, 2, ... per ``key`` in (ts, value) order, a new run starting at the
-    first row and wherever ``value`` differs from the previous row's."""
+                bucket_micros: int = HOUR_MICROS, tie: str | None = None) -> DataFrame:
+    """Adds ``run``: 1, 2, ... per ``key`` in (ts, tie) order, a new run starting at the
+    first row and wherever ``value`` differs from the previous row's. Rows of one time are
+    ordered by ``tie``, by default the value itself."""
+    place = F.struct(ts, F.col(tie or value).alias("_tie"), F.col(value).alias("_value"))
     rows = df.withColumn("_b", F.floor(F.unix_micros(ts) / bucket_micros))
-    w = Window.partitionBy(key, "_b").orderBy(ts, value)
+    w = Window.partitionBy(key, "_b").orderBy(ts, tie or value)
     prev = F.lag(value).over(w)
     marked = rows.withColumn("_chg", F.when(prev.isNotNull() & (prev != F.col(value)), 1).otherwise(0))
     marked = marked.withColumn(
         "_inner", F.sum("_chg").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     summary = marked.groupBy(key, "_b").agg(
-        F.min(F.struct(ts, value))[value].alias("_first"),
-        F.max(F.struct(ts, value))[value].alias("_last"),
+        F.min(place)["_value"].alias("_first"),
+        F.max(place)["_value"].alias("_last"),
         F.sum("_chg").alias("_changes"),
     )
     ws = Window.partitionBy(key).orderBy("_b")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jsonweave import schemas
 from jsonweave.functions.json import is_json_object, json_kind, usable_filter
 from jsonweave.operators.latest import best_per_key, smallest_first
 from jsonweave.operators.runs import HOUR_MICROS, number_runs
-from jsonweave.plans.snapshot import current_bodies, with_usable
+from jsonweave.plans.snapshot import current_documents, with_usable
+from jsonweave.session import materialize
 
 # Listing kinds and the fetch table kind their entries land in.
 LISTED_KIND = {"creature": "entity", "evolution-chain": "chain", "type": "type"}
@@ -147,62 +150,61 @@ def dangling_type_members(members: DataFrame, entity_fetches: DataFrame) -> Data
     )
 
 
+def versioned(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """What tells versions of a document apart, in place of its body: url, a hash of the
+    body as ``version``, and base_experience."""
+    return rows.select("url", *carry, F.xxhash64("body").alias("version"),
+                       F.from_json("body", "base_experience int")["base_experience"].alias("base_experience"))
+
+
 def entity_history(entity_fetches: DataFrame, bucket_micros: int = HOUR_MICROS) -> DataFrame:
     """Versions of each entity document: one row per run of identical bodies in time order.
 
     Exact repeated rows count once. Runs are numbered per (url, time bucket) and carried
     across buckets (``operators.runs``); the end of a version is the start of the next one,
-    found by an equi-join on (url, version + 1), so no step sorts a whole url.
+    found by an equi-join on (url, version + 1), so no step sorts a whole url. Hashes stand
+    for the bodies; only where a url has several bodies at one time are these read again,
+    to put them in the order of their text.
     """
-    rows = (
-        entity_fetches.where(usable_filter("status", "body"))
-        .select("url", "fetched_at", "status", "body", "error")
-        .distinct()
-    )
-    runs = number_runs(rows, "url", "fetched_at", "body", bucket_micros)
-    versions = runs.groupBy("url", F.col("run").alias("version")).agg(
-        F.min(F.struct("fetched_at", "body")).alias("_first"),
+    good = entity_fetches.where(usable_filter("status", "body"))
+    rows = materialize(versioned(good, ["fetched_at", "status", "error"]).distinct())
+    moment = ["url", "fetched_at"]
+    tied = materialize(rows.groupBy(*moment).agg(F.min("version").alias("a"), F.max("version").alias("b"))
+                       .where("a <> b").select(*moment))
+    rows = rows.withColumn("place", F.lit(0))
+    if not tied.isEmpty():
+        bodies = good.join(tied, moment, "left_semi").select(*moment, "body").distinct()
+        order = F.row_number().over(Window.partitionBy(*moment).orderBy("body"))
+        places = bodies.select(*moment, F.xxhash64("body").alias("version"), order.alias("_place"))
+        rows = rows.join(places, [*moment, "version"], "left").withColumn("place", F.coalesce("_place", "place"))
+    runs = number_runs(rows, "url", "fetched_at", "version", bucket_micros, tie="place")
+    versions = runs.groupBy("url", "run").agg(
+        F.min(F.struct("fetched_at", "place", "base_experience")).alias("_first"),
         F.count(F.lit(1)).cast("bigint").alias("fetches"),
-    ).select("url", "version", F.col("_first.fetched_at").alias("valid_from"),
-             F.col("_first.body").alias("_body"), "fetches")
+    ).select("url", F.col("run").alias("version"), F.col("_first.fetched_at").alias("valid_from"),
+             F.col("_first.base_experience").alias("base_experience"), "fetches")
     nxt = versions.select("url", (F.col("version") - 1).alias("version"),
                           F.col("valid_from").alias("valid_to"))
     return versions.join(nxt, ["url", "version"], "left").select(
-        "url",
-        F.col("version").cast("int"),
-        "valid_from",
-        "valid_to",
-        "fetches",
-        F.from_json("_body", "base_experience int")["base_experience"].alias("base_experience"),
-    )
+        "url", F.col("version").cast("int"), "valid_from", "valid_to", "fetches", "base_experience")
 
 
 def entity_changes_between(entity_fetches: DataFrame, t1, t2) -> DataFrame:
     """Urls whose latest usable body at ``t2`` is new since ``t1`` or differs from it."""
-    def at(t):
-        return current_bodies(
-            entity_fetches.where(F.col("fetched_at") <= F.lit(t).cast("timestamp"))
-        ).select("url", "body")
-    before = at(t1).withColumnRenamed("body", "_old")
-    after = at(t2).withColumnRenamed("body", "_new")
-    exp = "base_experience int"
+    def at(t, side):
+        rows = current_documents(entity_fetches.where(F.col("fetched_at") <= F.lit(t).cast("timestamp")), versioned)
+        return rows.withColumnsRenamed({"version": f"_{side}", "base_experience": f"{side}_base_experience"})
     return (
-        after.join(before, "url", "left")
+        at(t2, "new").join(at(t1, "old"), "url", "left")
         .where(F.col("_old").isNull() | (F.col("_old") != F.col("_new")))
-        .select(
-            "url",
-            F.when(F.col("_old").isNull(), "new").otherwise("changed").alias("change"),
-            F.from_json("_old", exp)["base_experience"].alias("old_base_experience"),
-            F.from_json("_new", exp)["base_experience"].alias("new_base_experience"),
-        )
+        .select("url", F.when(F.col("_old").isNull(), "new").otherwise("changed").alias("change"),
+                "old_base_experience", "new_base_experience")
     )
 
 
 def entity_field_type_report(current: DataFrame) -> DataFrame:
     """Per top-level field and JSON kind: documents having it, and their share of the
     documents that have the field at all."""
-    from pyspark.sql import Window
-
     fields = current.select(F.explode(F.from_json("body", "map<string,variant>")).alias("field", "v"))
     counts = fields.groupBy("field", json_kind("v").alias("json_type")).agg(
         F.count(F.lit(1)).cast("bigint").alias("documents")
