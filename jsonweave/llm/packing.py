@@ -19,7 +19,7 @@ from jsonweave.llm.tokens import encoder
 
 END_OF_DOCUMENT = 0
 #: Pieces that are packed together in one task: enough to waste under one percent.
-PIECES_PER_GROUP = 4096
+PIECES_PER_GROUP = 8192
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACES = PIECES + ", sequence_id long, offset long"
 
