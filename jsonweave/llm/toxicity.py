@@ -24,8 +24,9 @@ SPACE = 2 * HASHED
 #: Labelled texts of each class that the model learns from, and n-grams that it keeps.
 TEXTS_PER_CLASS = 4000
 FEATURES = 8192
-#: Bytes of text whose n-grams are held at once.
-SLICE = 1 << 19
+#: Bytes of text whose n-grams are held at once, and counters that are sent at once.
+SLICE = 1 << 18
+OUTPUT = 1 << 18
 REGULARISATION = 0.0001
 REJECTED = 0.7
 
@@ -66,13 +67,15 @@ def grams(batch: pa.RecordBatch, wanted: np.ndarray) -> tuple[np.ndarray, np.nda
 def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """In how many texts of class 0 and 1 each n-gram occurs (2 x SPACE), and the class sizes."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * SPACE, dtype=np.int64)
+        total = np.zeros(2 * SPACE, dtype=np.int32)
+        every = np.ones(SPACE, dtype=bool)
         for batch in batches:
             for part in slices(batch, "text", SLICE):
-                row, gram = grams(part, np.ones(SPACE, dtype=bool))
-                total += np.bincount(part.column("toxic").to_numpy()[row] * SPACE + gram, minlength=2 * SPACE)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["gram", "n"])
+                row, gram = grams(part, every)
+                np.add.at(total, part.column("toxic").to_numpy()[row] * SPACE + gram, 1)
+        for start in range(0, len(total), OUTPUT):
+            at = np.flatnonzero(total[start:start + OUTPUT]) + start
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at], pa.int64())], ["gram", "n"])
 
     found = texts.select("toxic", "text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(2 * SPACE)
@@ -97,8 +100,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, texts_per_class: int
     """Learn from about ``texts_per_class`` whole labelled texts of each class.
 
     Each feature counts as the logarithm of how much more often toxic texts have it than
-    others do. The FEATURES features whose frequencies differ most
-    clearly between the classes enter a logistic regression. None if a class has no text.
+    others do. The FEATURES of them whose frequencies differ most clearly between the
+    classes enter a logistic regression. None if a class has no text.
     """
     labels = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     known = documents.where("length(text) > 0").select("doc_id").join(labels, "doc_id")
@@ -113,26 +116,28 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, texts_per_class: int
     clarity = np.abs(share[1] - share[0]) / np.sqrt((pooled * (1 - pooled) + 1e-9) * (1 / size).sum())
     clarity[frequency.sum(0) < 3] = 0
     chosen = np.sort(np.argsort(-clarity, kind="stable")[:FEATURES])
-    wanted = np.zeros(SPACE, dtype=bool)
-    wanted[chosen[clarity[chosen] > 0]] = True
-    number, scale = np.cumsum(wanted) - 1, ratio
+    chosen = chosen[clarity[chosen] > 0]
+    scale = ratio[chosen]
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.zeros(SPACE, dtype=bool)
+        wanted[chosen] = True
         for batch in batches:
             for part in slices(batch, "text", SLICE):
                 row, gram = grams(part, wanted)
+                number = np.searchsorted(chosen, gram)
                 edges = pa.array(np.searchsorted(row, np.arange(part.num_rows + 1)), pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("toxic"), pa.ListArray.from_arrays(edges, pa.array(number[gram], pa.int32())),
-                     pa.ListArray.from_arrays(edges, pa.array(scale[gram]))], ["label", "at", "value"])
+                    [part.column("toxic"), pa.ListArray.from_arrays(edges, pa.array(number, pa.int32())),
+                     pa.ListArray.from_arrays(edges, pa.array(scale[number]))], ["label", "at", "value"])
 
-    width = max(int(wanted.sum()), 1)
+    width = max(len(chosen), 1)
     vector = F.udf(lambda at, value: SparseVector(width, at, value), VectorUDT())
     rows = written(sample.select("toxic", "text").mapInArrow(features, "label int, at array<int>, value array<double>"), "toxicity-features")
     fitted = LogisticRegression(regParam=REGULARISATION, standardization=False, maxIter=100).fit(
         rows.select("label", vector("at", "value").alias("features")))
     weights = np.zeros(SPACE)
-    weights[wanted] = fitted.coefficients.toArray()[:wanted.sum()] * ratio[wanted]
+    weights[chosen] = fitted.coefficients.toArray()[:len(chosen)] * scale
     return ToxicityModel(weights, float(fitted.intercept))
 
 
