@@ -93,7 +93,7 @@ def main_text_of_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents, less the runs of two or more lines that stood earlier in the corpus."""
+    """All documents, less the long lines and runs of two or more lines that stood earlier in the corpus."""
     return without_repeated_lines(table(spark, base_dir, "documents"))
 
 

@@ -1,4 +1,4 @@
-"""Runs of lines that occurred before, found by winnowing line hashes, and removed."""
+"""Long lines and runs of lines that occurred before, found by winnowing line hashes, and removed."""
 
 from __future__ import annotations
 
@@ -15,44 +15,53 @@ from jsonweave.llm.storage import written
 from jsonweave.llm.texts import expand, runs, slices, text_bytes, window_codes, word_codes, word_spans
 
 RUN = 2
+#: Words from which on a line is a passage of its own, not a heading or a phrase that texts share by chance.
+LONG_LINE = 20
 
 
-def line_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every line that is not blank, without its outer white space; first line of each text."""
+def line_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of every line that is not blank, without its outer white space; its words; first line of each text."""
     starts, ends, first_word = word_spans(data, offsets)
     line = np.searchsorted(np.flatnonzero(data == ord("\n")), starts)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(first_word))
     first, count = runs(text, line)
     starts, ends = starts[first], ends[first + count - 1]
-    return word_codes(data, starts, ends), np.searchsorted(starts, offsets)
+    return word_codes(data, starts, ends), count, np.searchsorted(starts, offsets)
 
 
 def winnowed_windows(documents: DataFrame, run: int) -> DataFrame:
-    """Every window of ``run`` lines: doc_id, start, code, and its fingerprint and position.
+    """Every window of ``run`` lines, and every long line as a window of its own.
 
-    The fingerprint is the smallest line hash in the window, so equal windows have equal
+    Returns doc_id, start, lines, code, and the window's fingerprint and position. The
+    fingerprint is the smallest line hash in the window, so equal windows have equal
     fingerprints at the same place, and neighbouring windows mostly share theirs.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                lines, first = line_codes(*text_bytes(part.column("text")))
-                count = np.maximum(np.diff(first) - run + 1, 0)
-                at = expand(first[:-1], count)
-                start = expand(np.zeros(len(count), np.int64), count)
-                code = window_codes(lines, run)[at]
-                least = np.lib.stride_tricks.sliding_window_view(lines, run).argmin(axis=1)[at] if len(at) else at
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(np.repeat(np.arange(len(count)), count))), pa.array(start, pa.int32()),
-                     pa.array(code.view(np.int64)), pa.array(lines[at + least].view(np.int64)),
-                     pa.array(start + least, pa.int32())], ["doc_id", "start", "code", "fingerprint", "position"])
+                lines, words, first = line_codes(*text_bytes(part.column("text")))
+                for length in sorted({1, run}):
+                    count = np.maximum(np.diff(first) - length + 1, 0)
+                    at = expand(first[:-1], count)
+                    row = np.repeat(np.arange(len(count)), count)
+                    start = expand(np.zeros(len(count), np.int64), count)
+                    if length < run:
+                        long = words[at] >= LONG_LINE
+                        at, row, start = at[long], row[long], start[long]
+                    code = window_codes(lines, length)[at]
+                    least = np.lib.stride_tricks.sliding_window_view(lines, length).argmin(axis=1)[at] if len(at) else at
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("doc_id").take(pa.array(row)), pa.array(start, pa.int32()),
+                         pa.array(np.full(len(at), length), pa.int32()), pa.array(code.view(np.int64)),
+                         pa.array(lines[at + least].view(np.int64)), pa.array(start + least, pa.int32())],
+                        ["doc_id", "start", "lines", "code", "fingerprint", "position"])
 
     return documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, start int, code long, fingerprint long, position int")
+        cut, "doc_id long, start int, lines int, code long, fingerprint long, position int")
 
 
-def repeated_windows(documents: DataFrame, run: int = RUN) -> DataFrame:
-    """Windows of ``run`` lines that also start earlier in the corpus: doc_id, start.
+def repeated_lines(documents: DataFrame, run: int = RUN) -> DataFrame:
+    """Lines in windows that also start earlier in the corpus: doc_id, line (from 0, blank ones not counted).
 
     Only windows whose fingerprint is selected at more than one place can be repeats. They
     are joined with the earliest place of the same lines; neighbouring repeats together are
@@ -64,13 +73,15 @@ def repeated_windows(documents: DataFrame, run: int = RUN) -> DataFrame:
     candidates = windows.join(places.where("least < most").select("fingerprint"), "fingerprint", "left_semi")
     first = candidates.groupBy("code").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last"))
-    return candidates.select("code", "doc_id", "start").join(first.where("first < last"), "code").where(
-        F.struct("doc_id", "start") > F.col("first")).select("doc_id", "start").distinct()
+    later = candidates.select("code", "doc_id", "start", "lines").join(first.where("first < last"), "code").where(
+        F.struct("doc_id", "start") > F.col("first"))
+    return later.select("doc_id", F.explode(F.sequence("start", F.col("start") + F.col("lines") - 1)).alias("line")).distinct()
 
 
 def without_repeated_lines(documents: DataFrame, run: int = RUN) -> DataFrame:
     """The documents without runs of at least ``run`` lines that stood earlier in the corpus.
 
+    A line of ``LONG_LINE`` words or more is a run by itself; shorter ones go only with a neighbour.
     Earlier means in a document with a smaller ``doc_id``, or before it in the same one.
     Lines are compared without their outer white space; blank lines neither count nor
     interrupt a run, and stay. Returns all rows and columns with ``text`` cut, and
@@ -78,13 +89,13 @@ def without_repeated_lines(documents: DataFrame, run: int = RUN) -> DataFrame:
     that repeat a ``doc_id`` are versions of one document: they are no repeats of each
     other, and what is repeated in one goes from all. Rows without a ``doc_id`` stay whole.
     """
-    spot, key = f"starts_{uuid.uuid4().hex}", f"id_{uuid.uuid4().hex}"
-    starts = repeated_windows(documents, run).groupBy("doc_id").agg(F.collect_list("start").alias(spot)).withColumnRenamed("doc_id", key)
+    spot, key = f"lines_{uuid.uuid4().hex}", f"id_{uuid.uuid4().hex}"
+    repeated = repeated_lines(documents, run).groupBy("doc_id").agg(F.collect_list("line").alias(spot)).withColumnRenamed("doc_id", key)
 
     def covered(lines: list[str], repeats: np.ndarray) -> set[int]:
-        """Numbers, among all lines, of those in repeated windows."""
+        """Numbers, among all lines, of the repeated ones."""
         full = [i for i, line in enumerate(lines) if line.encode().strip()]
-        return {full[s + k] for s in repeats for k in range(run) if s + k < len(full)}
+        return {full[k] for k in repeats if k < len(full)}
 
     @F.pandas_udf("text string, removed int")
     def cut(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
@@ -99,7 +110,7 @@ def without_repeated_lines(documents: DataFrame, run: int = RUN) -> DataFrame:
         return pd.DataFrame(out, columns=["text", "removed"])
 
     names = [c for c in documents.columns if c != "lines_removed"]
-    joined = documents.join(starts, documents["doc_id"] == starts[key], "left")
+    joined = documents.join(repeated, documents["doc_id"] == repeated[key], "left")
     result = f"cut_{uuid.uuid4().hex}"
     joined = joined.select(*(documents[c] for c in names), cut(documents["text"], spot).alias(result))
     return joined.select(*(F.col(f"{result}.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in names),

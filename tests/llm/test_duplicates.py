@@ -128,6 +128,12 @@ def test_repeated_lines(corpus):
             if pair in seen:
                 gone |= {a, b}
             seen.add(pair)
+        for k in full:
+            line = lines[k].encode().strip()
+            if len(line.split()) >= 20:
+                if line in seen:
+                    gone.add(k)
+                seen.add(line)
         expected[i] = (None if t is None else "\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
     found = without_repeated_lines(table)
     assert found.columns == [*table.columns, "lines_removed"]
@@ -135,6 +141,13 @@ def test_repeated_lines(corpus):
     assert expected[63][1] == 3  # the first line stays
 
 
+def test_a_long_line_is_a_repeat_without_its_neighbours(spark):
+    passage, phrase = " ".join(f"word{k}" for k in range(20)), " ".join(f"word{k}" for k in range(19))
+    texts = {1: f"a\n{passage}\nb\n{phrase}\nc", 2: f"d\n\n {passage} \ne\n{phrase}\nf", 3: passage, 4: f"{passage}\n{passage} more"}
+    found = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in without_repeated_lines(documents(spark, texts)).collect()}
+    assert found == {1: (texts[1], 0), 2: (f"d\n\ne\n{phrase}\nf", 1), 3: ("", 1), 4: (f"{passage} more", 1)}
+
+
 OPERATORS = [exact_duplicates, near_duplicates, without_repeated_lines, without_repeated_passages]
 
 
