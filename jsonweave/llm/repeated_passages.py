@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jsonweave.llm.storage import written
 from jsonweave.llm.texts import expand, mix, runs, slices, text_bytes, window_codes, word_codes, word_spans
 
 WINDOW = 20
@@ -18,7 +19,8 @@ WINDOW = 20
 MINIMISER = 3
 #: Bytes of text whose windows meet in one bucket: some two million windows.
 BUCKET_BYTES = 8 << 20
-CODE_BYTES = 5
+#: Bytes of a window's code that travel to find candidates, next to four of its minimiser, and to settle them.
+SIFTING_BYTES, CODE_BYTES = 4, 8
 RUNS = "bucket long, docs binary, starts binary, counts binary, marks binary, codes binary"
 SPANS = "doc_id long, start int, count int"
 
@@ -34,6 +36,16 @@ def later_repeats(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.
     return out
 
 
+def shared(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which windows have a twin at another place; needs rows ordered by document and start."""
+    order = np.argsort(keys, kind="stable")
+    begin, count = runs(keys[order])
+    first, last = order[begin], order[begin + count - 1]
+    out = np.empty(len(keys), dtype=bool)
+    out[order] = np.repeat((docs[first] != docs[last]) | (starts[first] != starts[last]), count)
+    return out
+
+
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of every ``width`` consecutive values."""
     size = 1
@@ -49,9 +61,11 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     Returns doc_id, start (number of a word, from 0) and count: the windows of ``window``
     words that start at words start to start + count - 1 are repeats. Consecutive windows
     with the same minimiser, the smallest hash among their three-word shingles, travel
-    together to the minimiser's bucket as one packed string of window codes. A bucket sorts
-    its codes and keeps the earliest window of each. Windows repeated within one slice of
-    the input are settled there, so a passage that is everywhere is sent once a slice.
+    together to the minimiser's bucket as one packed string of window codes. They do so
+    twice: first all windows with short codes, which name the candidates, then only these
+    with whole codes, of which a bucket keeps the earliest window each. Windows repeated
+    within one slice of the input are settled there, so a passage that is everywhere is sent
+    once a slice.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, math.ceil(size / BUCKET_BYTES))
@@ -59,34 +73,81 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                yield packed(part.take(pc.sort_indices(part.column("doc_id"))), window, buckets)
+                yield packed(part.take(pc.sort_indices(part.column("doc_id"))), window, buckets, SIFTING_BYTES)
+
+    def cut_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.filter(batch.column("spans").is_valid()), "text"):
+                yield packed(part.take(pc.sort_indices(part.column("doc_id"))), window, buckets, CODE_BYTES)
+
+    def sift(rows: pa.Table) -> pa.Table:
+        known, windows = unpacked(rows, SIFTING_BYTES)
+        found = spans_of(windows, shared(*windows))
+        return pa.table(columns_of(known, found) | {"settled": np.repeat([True, False], [len(known[0]), len(found[0])])})
 
     def settle(rows: pa.Table) -> pa.Table:
-        read = {c: np.frombuffer(b"".join(rows.column(c).to_pylist()), t)
-                for c, t in (("docs", "<i8"), ("starts", "<i4"), ("counts", "<i4"), ("marks", "<u4"))}
-        settled = read["marks"] == 0
-        known = [read[c][settled] for c in ("docs", "starts", "counts")]
-        docs, starts, counts, marks = (read[c][~settled] for c in ("docs", "starts", "counts", "marks"))
-        wide = np.zeros((counts.sum(), 8), dtype=np.uint8)
-        wide[:, :CODE_BYTES] = np.frombuffer(b"".join(rows.column("codes").to_pylist()), np.uint8).reshape(-1, CODE_BYTES)
-        order = np.lexsort((starts, docs))
-        at = expand((np.cumsum(counts) - counts)[order], counts[order])
-        docs, starts, counts, marks = docs[order], starts[order], counts[order], marks[order]
-        keys = wide.view("<u8")[:, 0][at] << np.uint64(24) | np.repeat(marks.astype(np.uint64) >> np.uint64(8), counts)
-        docs, starts = np.repeat(docs, counts), expand(starts, counts)
-        later = later_repeats(keys, docs, starts)
-        docs, starts = docs[later], starts[later]
-        first, counts = runs(docs, starts - np.arange(len(starts)))
-        return pa.table({"doc_id": np.concatenate((known[0], docs[first])),
-                         "start": np.concatenate((known[1], starts[first])).astype(np.int32),
-                         "count": np.concatenate((known[2], counts)).astype(np.int32)})
-
-    rows = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(cut, RUNS).groupBy("bucket").applyInArrow(settle, SPANS)
-
-
-def packed(part: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch:
-    """The runs of windows of some documents, a row for each bucket; mark 0 means known repeats."""
+        known, windows = unpacked(rows, CODE_BYTES)
+        return pa.table(columns_of(known, spans_of(windows, later_repeats(*windows))))
+
+    rows = documents.select(F.col("doc_id").cast("long"), "text")
+    sifted = written(rows.where("doc_id is not null").mapInArrow(cut, RUNS).groupBy("bucket").applyInArrow(
+        sift, SPANS + ", settled boolean"), "passages")
+    candidates = rows.join(spans_by_document(sifted.where("not settled")), "doc_id", "left").select("doc_id", "text", "spans")
+    return sifted.where("settled").select("doc_id", "start", "count").union(
+        candidates.mapInArrow(cut_candidates, RUNS).groupBy("bucket").applyInArrow(settle, SPANS))
+
+
+def spans_by_document(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
+
+
+def unpacked(rows: pa.Table, code_bytes: int) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+    """What ``packed`` sent to a bucket: known repeats (document, start, count), and all other
+    windows (key, document, start), ordered by document and start."""
+    read = {c: np.frombuffer(b"".join(rows.column(c).to_pylist()), t)
+            for c, t in (("docs", "<i8"), ("starts", "<i4"), ("counts", "<i4"), ("marks", "<u4"))}
+    settled = read["marks"] == 0
+    known = tuple(read[c][settled] for c in ("docs", "starts", "counts"))
+    docs, starts, counts, marks = (read[c][~settled] for c in ("docs", "starts", "counts", "marks"))
+    wide = np.zeros((counts.sum(), 8), dtype=np.uint8)
+    wide[:, :code_bytes] = np.frombuffer(b"".join(rows.column("codes").to_pylist()), np.uint8).reshape(-1, code_bytes)
+    order = np.lexsort((starts, docs))
+    at = expand((np.cumsum(counts) - counts)[order], counts[order])
+    docs, starts, counts, marks = docs[order], starts[order], counts[order], marks[order]
+    keys = wide.view("<u8")[:, 0][at]
+    if code_bytes < CODE_BYTES:
+        keys = keys << np.uint64(32) | np.repeat(marks.astype(np.uint64), counts)
+    return known, (keys, np.repeat(docs, counts), expand(starts, counts))
+
+
+def spans_of(windows: tuple[np.ndarray, ...], chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Document, start and count of each stretch of chosen windows."""
+    docs, starts = windows[1][chosen], windows[2][chosen]
+    first, counts = runs(docs, starts - np.arange(len(starts)))
+    return docs[first], starts[first], counts
+
+
+def columns_of(*parts: tuple[np.ndarray, ...]) -> dict[str, np.ndarray]:
+    docs, starts, counts = (np.concatenate(c) for c in zip(*parts, strict=True))
+    return {"doc_id": docs, "start": starts.astype(np.int32), "count": counts.astype(np.int32)}
+
+
+def inside(spans: pa.ListArray, per_doc: np.ndarray) -> np.ndarray:
+    """Which of all windows, ``per_doc`` of them in each document, lie in the document's spans."""
+    row = pc.list_parent_indices(spans).to_numpy()
+    span = pc.list_flatten(spans)
+    start, count = (pc.struct_field(span, c).to_numpy().astype(np.int64) for c in ("start", "count"))
+    before, edge = (np.cumsum(per_doc) - per_doc)[row], np.zeros(per_doc.sum() + 1, np.int64)
+    np.add.at(edge, before + np.minimum(start, per_doc[row]), 1)
+    np.add.at(edge, before + np.minimum(start + count, per_doc[row]), -1)
+    return np.cumsum(edge[:-1]) > 0
+
+
+def packed(part: pa.RecordBatch, window: int, buckets: int, code_bytes: int) -> pa.RecordBatch:
+    """The runs of windows of some documents, a row for each bucket; mark 0 means known repeats.
+
+    If there is a column ``spans``, only the windows in them.
+    """
     data, offsets = text_bytes(part.column("text"))
     starts, ends, first_word = word_spans(data, offsets)
     words = word_codes(data, starts, ends)
@@ -94,6 +155,9 @@ def packed(part: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch:
     at = expand(first_word[:-1], per_doc)
     docs = np.repeat(part.column("doc_id").to_numpy(), per_doc)
     start = expand(np.zeros(len(per_doc), np.int64), per_doc)
+    if "spans" in part.schema.names:
+        candidate = inside(part.column("spans"), per_doc)
+        at, docs, start = at[candidate], docs[candidate], start[candidate]
     shingle = min(MINIMISER, window)
     codes = window_codes(words, window)[at]
     marks = sliding_minimum(window_codes(words, shingle), window - shingle + 1)[at] if len(at) else codes
@@ -104,7 +168,7 @@ def packed(part: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch:
     order = np.argsort(bucket, kind="stable")
     first, counts, mark, bucket = first[order], counts[order], mark[order], bucket[order]
     sent = np.where(mark == 0, 0, counts)
-    code = codes[expand(first, sent)].astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - CODE_BYTES:]
+    code = codes[expand(first, sent)].astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - code_bytes:]
     begin, length = runs(bucket)
     cut = np.append(begin, len(bucket))
     code_cut = np.append(0, np.cumsum(sent))[cut]
@@ -150,7 +214,7 @@ def without_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Dat
                     [part.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string()), strict=True))],
                     ["doc_id", "n_words", "n_removed", "text"])
 
-    spans = repeated_spans(documents, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
+    spans = spans_by_document(repeated_spans(documents, window))
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     return rows.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         keep, "doc_id long, n_words long, n_removed long, text string")

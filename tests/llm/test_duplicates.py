@@ -13,6 +13,7 @@ from jsonweave.llm.exact_duplicates import exact_duplicates
 from jsonweave.llm.near_duplicates import links_within, near_duplicates
 from jsonweave.llm.repeated_lines import without_repeated_lines
 from jsonweave.llm.repeated_passages import without_repeated_passages
+from jsonweave.llm.texts import window_codes, word_codes, word_spans
 from tests.llm.tables import COLUMNS, documents, varied_texts
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -116,6 +117,17 @@ def test_repeated_passages(corpus):
     assert sum(v[1] for v in expected.values()) > 1000
 
 
+def test_passages_with_similar_hashes_are_no_repeats(spark):
+    """The last words are chosen so that the hashes of both windows begin with the same 40 bits."""
+    start = " ".join(f"word{k}" for k in range(19))
+    one, other = f"{start} x2750874", f"{start} x4273877"
+    codes = [window_codes(word_codes(d, *word_spans(d, np.array([0, len(d)]))[:2]), 20)[0]
+             for d in (np.frombuffer(t.encode(), np.uint8) for t in (one, other))]
+    assert codes[0] != codes[1] and codes[0] >> np.uint64(24) == codes[1] >> np.uint64(24)
+    found = without_repeated_passages(documents(spark, {1: one, 2: other, 3: other, 4: one}).repartition(4, "doc_id"))
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == {1: one, 2: other, 3: "", 4: ""}
+
+
 def test_repeated_lines(corpus):
     texts, table = corpus
     seen, expected = set(), {}
