@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 from jsonweave.llm.mixing import mix_sources, token_count
 from jsonweave.llm.near_duplicates import near_duplicates
 from jsonweave.llm.packing import packed_documents
-from jsonweave.llm.queries import MIX_LEVELS, MIX_WEIGHTS, table, tokenizer_file, with_domain
+from jsonweave.llm.queries import MIX_EPOCHS, MIX_LEVELS, MIX_WEIGHTS, table, tokenizer_file, with_domain
 from jsonweave.llm.repeated_lines import without_repeated_lines
 from jsonweave.llm.storage import written
 from jsonweave.llm.toxicity import REJECTED, learn_toxicity, score_toxicity
 from jsonweave.session import share_package
 
-#: Part of the clean corpus' tokens that the mix may use; the rest is what weights leave over.
-MIX_SHARE = 0.8
-
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labels, does not reject."""
@@ -41,10 +38,11 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents chosen, each at most once, towards the target weights of sources."""
+    """All documents, those of short sources repeated towards the target weights."""
     share_package(spark)
-    chosen = mix_sources(with_domain(docs), MIX_LEVELS, token_count("text", tokenizer_file()), MIX_SHARE, MIX_WEIGHTS)
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    chosen = mix_sources(with_domain(docs), MIX_LEVELS, token_count("text", tokenizer_file()), None, MIX_WEIGHTS, MIX_EPOCHS)
+    epochs = chosen.select("doc_id", F.sequence(F.lit(1), "epochs").alias("epochs"))
+    return docs.join(epochs, "doc_id").select(*(docs[c] for c in docs.columns), F.explode("epochs").alias("epoch")).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -60,11 +60,29 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tupl
     return given
 
 
-def mix_sources(documents: DataFrame, levels: Sequence[str], tokens: Column, share: float,
+def budget_for_all(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str, ...], float]) -> float:
+    """The least budget of which every leaf that weighs anything gets its ``total`` or more.
+
+    From the leaves up, the child that needs most for its weight sets what its siblings get,
+    as far as their ``capacity`` goes.
+    """
+    nodes = leaves.withColumn("needed", F.col("total").cast("double"))
+    for depth in range(len(levels), 0, -1):
+        path, parent = list(levels[:depth]), list(levels[:depth - 1])
+        nodes = nodes.withColumn("weight", weight_of(path, weights))
+        level = F.max(F.when(F.col("weight") > 0, F.col("needed") / F.col("weight"))).over(Window.partitionBy(parent or [F.lit(0)]))
+        nodes = nodes.withColumn("level", F.coalesce(level, F.lit(0.0))).groupBy(*parent).agg(
+            F.sum(F.least(F.col("capacity").cast("double"), F.col("weight") * F.col("level"))).alias("needed"),
+            F.sum("capacity").alias("capacity"))
+    return nodes.first()["needed"] or 0.0
+
+
+def mix_sources(documents: DataFrame, levels: Sequence[str], tokens: Column, share: float | None,
                 weights: Mapping[tuple[str, ...], float] | None = None, max_epochs: int = 1, seed: int = 0) -> DataFrame:
     """Choose documents so that the tree of ``levels`` columns gets its target weights.
 
-    ``share`` times all tokens is the budget. A leaf whose budget exceeds its tokens repeats
+    ``share`` times all tokens is the budget; None takes the least budget that uses every
+    document, so that weights decide only how often documents are repeated. A leaf whose budget exceeds its tokens repeats
     its documents, at most ``max_epochs`` times; the last, partial epoch is the longest
     prefix of a seeded random order that stays within the budget. Returns one row per
     chosen doc_id: the levels, tokens, and epochs (how often it is used). Null and empty
@@ -77,7 +95,10 @@ def mix_sources(documents: DataFrame, levels: Sequence[str], tokens: Column, sha
     sizes = written(sizes.groupBy("doc_id").agg(F.max("row").alias("row")).select("doc_id", "row.*"), "token-counts")
     leaves = written(sizes.groupBy(*levels).agg(F.sum("tokens").alias("total")), "leaves").withColumn(
         "capacity", F.col("total") * max_epochs)
-    budget = share * (leaves.agg(F.sum("total")).first()[0] or 0)
+    if share is None:
+        budget = budget_for_all(leaves, levels, weights or {}) * (1 + 1e-9)  # rounding must not cost a document
+    else:
+        budget = share * (leaves.agg(F.sum("total")).first()[0] or 0)
     quota = leaf_budgets(leaves, levels, weights or {}, budget).join(leaves, list(levels)).withColumn(
         "whole", F.floor(F.col("budget") / F.col("total") + 1e-12)).withColumn(
         "rest", F.col("budget") - F.col("whole") * F.col("total")).select(*levels, "whole", "rest")

@@ -84,6 +84,16 @@ def test_mix_uses_whole_epochs_and_a_prefix(spark):
     assert mix_sources(rows.limit(0), ["source"], F.col("n"), 0.6).count() == 0
 
 
+def test_pipeline_mix_uses_every_document_and_repeats_short_sources(spark):
+    texts = dict.fromkeys(range(200), "texts of equal length")
+    rows = documents(spark, texts).withColumn("lang", F.lit("en")).withColumn(
+        "source", F.when(F.col("doc_id") < 150, "src0").when(F.col("doc_id") < 190, "src2").otherwise("src4"))
+    times = {r["doc_id"]: r["count"] for r in corpus_pipeline.mixed(spark, rows, "").groupBy("doc_id").count().collect()}
+    assert set(times) == set(texts)
+    assert {times[i] for i in range(150)} == {1} and {times[i] for i in range(190, 200)} == {4}
+    assert 145 <= sum(times[i] for i in range(150, 190)) <= 150
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_stages_keep_the_columns_of_documents(spark, data_root, empty):
     folder = os.path.join(data_root, "sf0.001")
