@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from jsonweave.llm.exact_duplicates import exact_duplicates, without_spaces
 from jsonweave.llm.languages import learn_languages, predict_languages
 from jsonweave.llm.main_text import main_texts
+from jsonweave.llm.minhash import minhash_duplicates
 from jsonweave.llm.mixing import mix_sources, token_count
 from jsonweave.llm.near_duplicates import near_duplicates
 from jsonweave.llm.nearest import nearest
@@ -72,6 +73,11 @@ def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicates(table(spark, base_dir, "documents"))
 
 
+def minhash_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.8 of their four-word shingles, and which one stays."""
+    return minhash_duplicates(table(spark, base_dir, "documents"))
+
+
 def toxicity_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     documents, labels = table(spark, base_dir, "documents"), table(spark, base_dir, "labels")
