@@ -12,14 +12,17 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def is_json_object(body: Column | str) -> Column:
     """True when the whole text is one JSON object, in strict syntax.
 
-    ``from_json`` ignores what follows the first value, so the text is read as the only
-    element of a list: a second value or trailing junk then breaks the list. No field is
+    ``from_json`` ignores what follows the first value, so the text is read as the first of
+    two elements of a list, the second being a mark made from the text. Whatever ends the
+    text's own value early, or adds another one, moves the mark or cuts it off. No field is
     built. A truncated body, an array or single-quoted keys are no object.
     """
     body = F.col(body) if isinstance(body, str) else body
-    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<_: string>>", STRICT)
+    mark = F.xxhash64(body).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit(',{"_":"'), mark, F.lit('"}]')), "array<struct<_: string>>", STRICT)
     closed = F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
-    return F.coalesce(closed & (F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull(), F.lit(False))
+    return F.coalesce(closed & (F.size(listed) == 2) & F.get(listed, F.lit(0)).isNotNull()
+                      & (F.get(listed, F.lit(1))["_"] == mark), F.lit(False))
 
 
 def usable_filter(status: Column | str, body: Column | str) -> Column:

@@ -17,8 +17,8 @@ from jsonweave.plans import estimates as es
 from jsonweave.plans import questions as q
 from jsonweave.plans import snapshot as snap
 from jsonweave.plans import types as ty
-from jsonweave.session import materialize, scratch_path
-from jsonweave.sources import landing
+from jsonweave.session import materialize, scratch_path, share_package
+from jsonweave.sources import inferred, landing
 from jsonweave.sources.tables import CommittedTable
 
 
@@ -109,6 +109,24 @@ def chain_table(cur: DataFrame) -> DataFrame:
     )
 
 
+def inferred_schema_ingest(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """The type and use of every path in the current documents of each kind, found without a
+    declared schema; a table with these columns is written for each kind, as ``out/<kind>``."""
+    share_package(spark)
+    out = out or scratch_path(spark, "inferred_schema_ingest")
+    bodies = None
+    for kind in landing.KINDS:
+        rows = current(spark, base_dir, kind).select(F.lit(kind).alias("kind"), "url", "body")
+        bodies = rows if bodies is None else bodies.unionByName(rows)
+    bodies = materialize(bodies)
+    paths = materialize(inferred.inferred_paths(bodies))
+    found = paths.select("kind", "data_type", "keys").collect()  # a schema, which the driver needs to plan a table
+    for kind in landing.KINDS:
+        schema = inferred.schema_of([(r["data_type"], r["keys"]) for r in found if r["kind"] == kind])
+        inferred.typed_documents(bodies.where(F.col("kind") == kind), schema).write.parquet(f"{out}/{kind}")
+    return paths.select("kind", "path", "data_type", "documents")
+
+
 def type_documents(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """One row per type name assembled from its member pages; written."""
     table = CommittedTable(spark, out or scratch_path(spark, "type_documents"))

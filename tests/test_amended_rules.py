@@ -27,7 +27,7 @@ T1, T2 = dt.datetime(2026, 3, 1, 10), dt.datetime(2026, 3, 1, 11)
 
 def test_only_one_whole_object_is_a_json_object(spark):
     bodies = {'{"a":1}': True, ' {"a":{"b":1,"b":2}} \n': True, "{}": True, '{"a":1} junk': False, '{"a":1}{"b":2}': False,
-              '{"a":1},{"b":2}': False, "{'a':1}": False, '{"a":NaN}': False, '{"a":': False, "[1]": False, "null": False, "": False}
+              '{"a":1},{"b":2}': False, '{"a":1}] [{"b":2}': False, '{"a":1}],{"b":2}': False, '{"a":"]}"}': True, '{"_":1}': True, "{'a':1}": False, '{"a":NaN}': False, '{"a":': False, "[1]": False, "null": False, "": False}
     rows = spark.createDataFrame([(b,) for b in bodies] + [(None,)], "body string")
     assert {r[0]: r[1] for r in rows.select("body", is_json_object("body")).collect()} == bodies | {None: False}
 
