@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jsonweave import daily
 from jsonweave.plans import analytics as an
 from jsonweave.plans import crawl as cr
 from jsonweave.plans import documents as docs
@@ -512,6 +513,13 @@ def refresh_and_answer(spark: SparkSession, base_dir: str, out: str | None = Non
     return run(spark, base_dir, out or scratch_path(spark, "refresh_and_answer"))
 
 
+def answers_by_day(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """What each day's fetches added, changed and did to the tallest height, the branching chains
+    and the most learned move. Called again with the same ``out``, it loads only new fetches."""
+    fetches = {kind: landing.fetches(spark, base_dir, kind) for kind in ("entity", "chain")}
+    return daily.answers_by_day(spark, fetches, out or scratch_path(spark, "answers_by_day"))
+
+
 def fetch_urls(spark: SparkSession, base_dir: str, out: str | None = None,
                transport=None, retries: int = 2, backoff: float = 0.2,
                timeout: float = 10.0, concurrency: int = 16,
