@@ -15,6 +15,7 @@ from jsonweave.plans import analytics as an
 from jsonweave.plans import crawl as cr
 from jsonweave.plans import documents as docs
 from jsonweave.plans import estimates as es
+from jsonweave.plans import matchups as mu
 from jsonweave.plans import questions as q
 from jsonweave.plans import snapshot as snap
 from jsonweave.plans import types as ty
@@ -241,6 +242,16 @@ def type_advantage_top(spark: SparkSession, base_dir: str, k: int = 7) -> DataFr
     return ty.type_advantage_top(type_advantage_scores(spark, base_dir), k)
 
 
+def matchup_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mu.matchup_records(materialize(entities(spark, base_dir, "name", "is_default", *SLOTS)),
+                              mu.damage_factors(current(spark, base_dir, "type")))
+
+
+def best_team(spark: SparkSession, base_dir: str, size: int = 6) -> DataFrame:
+    return mu.best_team(materialize(entities(spark, base_dir, "name", "is_default", *SLOTS)),
+                        mu.damage_factors(current(spark, base_dir, "type")), size)
+
+
 # Further questions -----------------------------------------------------------------------
 
 def tallest_per_type(spark: SparkSession, base_dir: str) -> DataFrame:
