@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from jsonweave import daily
 from jsonweave.plans import analytics as an
+from jsonweave.plans import archetypes as ar
 from jsonweave.plans import crawl as cr
 from jsonweave.plans import documents as docs
 from jsonweave.plans import estimates as es
+from jsonweave.plans import lineage as li
 from jsonweave.plans import matchups as mu
 from jsonweave.plans import questions as q
+from jsonweave.plans import relational as re
 from jsonweave.plans import snapshot as snap
 from jsonweave.plans import types as ty
 from jsonweave.session import materialize, scratch_path, share_package
-from jsonweave.sources import inferred, landing
+from jsonweave.sources import archive, inferred, landing
 from jsonweave.sources.tables import CommittedTable
 
 
@@ -129,6 +132,18 @@ def inferred_schema_ingest(spark: SparkSession, base_dir: str, out: str | None =
     return paths.select("kind", "path", "data_type", "documents")
 
 
+def relational_dataset(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """The crawled documents as nine linked tables, written below ``out``: rows of each, and how many
+    of them name something that its table lacks."""
+    out = out or scratch_path(spark, "relational_dataset")
+    tables = re.relational_tables(
+        entities(spark, base_dir, "name", "is_default", "base_experience", "height", "weight", "species_name", "species_url", "types", "moves"),
+        docs.chain_nodes(current(spark, base_dir, "chain"), "url"), current(spark, base_dir, "type"))
+    for name, table in tables.items():
+        table.write.parquet(f"{out}/{name}")
+    return re.reference_check({name: spark.read.parquet(f"{out}/{name}") for name in tables})
+
+
 def type_documents(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """One row per type name assembled from its member pages; written."""
     table = CommittedTable(spark, out or scratch_path(spark, "type_documents"))
@@ -382,6 +397,19 @@ def entity_type_slots(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def inherited_movepools(spark: SparkSession, base_dir: str) -> DataFrame:
+    return li.inherited_movepools(entities(spark, base_dir, "name", "is_default", "moves"), chain_nodes(spark, base_dir))
+
+
+def species_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
+    links = docs.chain_nodes(current(spark, base_dir, "chain"), "*").select("species.name", "species.url")
+    return li.species_crosswalk(links, entities(spark, base_dir, "name", "is_default", "species_url"))
+
+
+def stat_archetypes(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
+    return ar.stat_archetypes(entities(spark, base_dir, "name", "is_default", *STATS), k)
+
+
 # The crawl -------------------------------------------------------------------------------
 
 def listing_entries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -456,6 +484,13 @@ def entity_field_type_report(spark: SparkSession, base_dir: str) -> DataFrame:
         spark.conf.set(setting, before)
 
 
+def body_archive(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """All fetched bodies, each stored once below ``out`` with logs that refer to them, and how often
+    and when each was fetched."""
+    tables = {name: landing.read_table(spark, base_dir, name) for name in ("index_pages", *landing.FETCH_TABLES.values())}
+    return archive.store(tables, out or scratch_path(spark, "body_archive"))
+
+
 # Estimates and models ---------------------------------------------------------------------
 
 def approx_move_learners(spark: SparkSession, base_dir: str) -> DataFrame:

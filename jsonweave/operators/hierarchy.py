@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from jsonweave.operators.nested import empty_if_null
 
@@ -67,7 +67,7 @@ def walk_tree(
 
     ``roots`` has the key columns and a struct column ``node`` whose ``evolves_to`` children
     are JSON text; each level parses its children with ``node_schema``. ``label`` computes a
-    node's name from the parsed struct (bound to the column ``_n``). Each level is checkpointed
+    node's name, of any type, from the parsed struct (bound to the column ``_n``). Each level is checkpointed
     to cut lineage, and the walk stops at the first empty level, so depth is unbounded.
 
     Output: keys, name, root, parent, level, ancestors (names from the root down, excluded).
@@ -75,13 +75,15 @@ def walk_tree(
     current = roots.where(F.col(node).isNotNull()).select(
         *keys,
         F.col(node).alias("_n"),
-    ).select(
+    )
+    kind = current.select(label.alias("_name")).schema["_name"].dataType
+    current = current.select(
         *keys,
         label.alias("name"),
         label.alias("root"),
-        F.lit(None).cast("string").alias("parent"),
+        F.lit(None).cast(kind).alias("parent"),
         F.lit(0).alias("level"),
-        F.array().cast("array<string>").alias("ancestors"),
+        F.array().cast(ArrayType(kind)).alias("ancestors"),
         F.col("_n.evolves_to").alias("_kids"),
     )
     current = current.checkpoint(eager=True)

@@ -103,17 +103,17 @@ def decode_chains(current: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def chain_nodes(current: DataFrame) -> DataFrame:
+def chain_nodes(current: DataFrame, species: str = "name") -> DataFrame:
     """Every species node of every chain at any depth.
 
-    Output: url, id, species, root, parent, level, ancestors.
+    Output: url, id, species, root, parent, level, ancestors. A species is given by its name
+    or, as ``species`` asks, by its ``url``; ``*`` gives the whole link.
     """
     roots = current.select(
         "url", F.from_json("body", schemas.CHAIN_ROOT_TEXT).alias("d")
     ).select("url", F.col("d.id").alias("id"), F.col("d.chain").alias("node"))
-    nodes = walk_tree(
-        roots, ["url", "id"], "node", schemas.CHAIN_NODE_TEXT, F.col("_n.species.name")
-    )
+    label = F.col("_n.species") if species == "*" else F.col(f"_n.species.{species}")
+    nodes = walk_tree(roots, ["url", "id"], "node", schemas.CHAIN_NODE_TEXT, label)
     return nodes.withColumnRenamed("name", "species")
 
 
