@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jsonweave import daily
+from jsonweave.operators.joins import bounded_broadcast
 from jsonweave.plans import analytics as an
 from jsonweave.plans import archetypes as ar
 from jsonweave.plans import crawl as cr
@@ -24,7 +25,7 @@ from jsonweave.plans import snapshot as snap
 from jsonweave.plans import types as ty
 from jsonweave.session import materialize, scratch_path, share_package
 from jsonweave.sources import archive, inferred, landing
-from jsonweave.sources.tables import CommittedTable
+from jsonweave.sources.steps import saved
 
 
 # Shared inputs -------------------------------------------------------------------------
@@ -43,6 +44,8 @@ def entities(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
 
 STATS = ["hp", "attack", "defense", "special_attack", "special_defense", "speed"]
 SLOTS = ["type_1", "type_2"]
+# Members of a type whose urls are sent to all tasks.
+MAX_MEMBERS = 1_000_000
 
 
 def chains(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,17 +68,13 @@ def members(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def snapshot_current(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """One row per (kind, url) of all fetch logs, latest usable fetch winning; written."""
-    table = CommittedTable(spark, out or scratch_path(spark, "snapshot_current"))
-    return table.commit(snap.snapshot(landing.fetch_log(spark, base_dir)))
+    return saved(snap.snapshot(landing.fetch_log(spark, base_dir)), out or scratch_path(spark, "snapshot_current"))
 
 
-def upsert_snapshot(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
+def upsert_snapshot(spark: SparkSession, earlier: str, batch: DataFrame, out: str) -> DataFrame:
     """Merges a batch of fetch rows (kind, url, fetched_at, status, body, error) into the
-    snapshot table at ``table_path`` and commits the result as its next version."""
-    table = CommittedTable(spark, table_path)
-    previous = table.read()
-    merged = snap.snapshot(batch) if previous is None else snap.merge_snapshot(previous, batch)
-    return table.commit(merged)
+    snapshot at ``earlier``, and writes the result to the new folder ``out``."""
+    return saved(snap.merge_snapshot(spark.read.parquet(earlier), batch), out)
 
 
 def entity_documents(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
@@ -85,9 +84,9 @@ def entity_documents(spark: SparkSession, base_dir: str, out: str | None = None)
     fetched = landing.fetches(spark, base_dir, "entity").select(
         F.lit("entity").alias("kind"), "*"
     )
-    quarantine_rows(fetched).write.mode("overwrite").parquet(f"{out}/quarantine")
+    quarantine_rows(fetched).write.parquet(f"{out}/quarantine")
     decoded = docs.decode_entities(current(spark, base_dir, "entity"), docs.ENTITY_COLUMNS[1:])
-    return CommittedTable(spark, f"{out}/table").commit(decoded)
+    return saved(decoded, f"{out}/table")
 
 
 def chain_documents(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
@@ -95,9 +94,9 @@ def chain_documents(spark: SparkSession, base_dir: str, out: str | None = None)
     (nodes at all depths) and levels; written, with bad bodies quarantined beside it."""
     out = out or scratch_path(spark, "chain_documents")
     fetched = landing.fetches(spark, base_dir, "chain").select(F.lit("chain").alias("kind"), "*")
-    quarantine_rows(fetched).write.mode("overwrite").parquet(f"{out}/quarantine")
+    quarantine_rows(fetched).write.parquet(f"{out}/quarantine")
     cur = current(spark, base_dir, "chain")
-    return CommittedTable(spark, f"{out}/table").commit(chain_table(cur))
+    return saved(chain_table(cur), f"{out}/table")
 
 
 def chain_table(cur: DataFrame) -> DataFrame:
@@ -146,8 +145,7 @@ def relational_dataset(spark: SparkSession, base_dir: str, out: str | None = Non
 
 def type_documents(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """One row per type name assembled from its member pages; written."""
-    table = CommittedTable(spark, out or scratch_path(spark, "type_documents"))
-    return table.commit(types(spark, base_dir))
+    return saved(types(spark, base_dir), out or scratch_path(spark, "type_documents"))
 
 
 def type_members(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,8 +174,7 @@ def quarantine_rows(fetched: DataFrame) -> DataFrame:
 def fetch_quarantine(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Fetch rows of all kinds that cannot be decoded, with reason http_error or bad_body;
     written."""
-    table = CommittedTable(spark, out or scratch_path(spark, "fetch_quarantine"))
-    return table.commit(quarantine_rows(landing.fetch_log(spark, base_dir)))
+    return saved(quarantine_rows(landing.fetch_log(spark, base_dir)), out or scratch_path(spark, "fetch_quarantine"))
 
 
 # Questions about the records ---------------------------------------------------------------
@@ -191,11 +188,13 @@ def branching_chain_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def best_experience_in_type(spark: SparkSession, base_dir: str, type_name: str = "dusk") -> DataFrame:
-    return q.best_experience_in_type(
-        members(spark, base_dir),
-        entities(spark, base_dir, "name", "is_default", "base_experience"),
-        type_name,
-    )
+    """Only the documents of the type's members are checked and decoded."""
+    mem = materialize(members(spark, base_dir).where(F.col("type_name") == type_name))
+    urls = bounded_broadcast(mem.select(F.col("member_url").alias("url")), MAX_MEMBERS)
+    fetches = landing.fetches(spark, base_dir, "entity").join(urls, "url", "left_semi")
+    decoded = snap.current_documents(
+        fetches, lambda rows, carry: docs.decode_entities(rows, ["name", "is_default", "base_experience"], carry))
+    return q.best_experience_in_type(mem, decoded, type_name)
 
 
 def level_up_move_lists(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -430,7 +429,7 @@ def fetch_resume_queue(spark: SparkSession, base_dir: str, out: str | None = Non
     queue = cr.fetch_resume_queue(
         listing_entries(spark, base_dir), landing.fetch_log(spark, base_dir, ("entity", "chain"))
     )
-    return CommittedTable(spark, out or scratch_path(spark, "fetch_resume_queue")).commit(queue)
+    return saved(queue, out or scratch_path(spark, "fetch_resume_queue"))
 
 
 def unlisted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -454,7 +453,7 @@ def dangling_type_members(spark: SparkSession, base_dir: str) -> DataFrame:
 def entity_history(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Slowly changing versions of every entity document; written."""
     hist = cr.entity_history(landing.fetches(spark, base_dir, "entity"))
-    return CommittedTable(spark, out or scratch_path(spark, "entity_history")).commit(hist)
+    return saved(hist, out or scratch_path(spark, "entity_history"))
 
 
 # Moments inside the crawl month used when no moment is given.
@@ -587,7 +586,7 @@ def fetch_urls(spark: SparkSession, base_dir: str, out: str | None = None,
         ).unionByName(members(spark, base_dir).select(F.col("member_url").alias("url")))
     rows = fx.fetch(urls, transport or fx.http_transport,
                     concurrency=concurrency, retries=retries, backoff=backoff, timeout=timeout)
-    return CommittedTable(spark, out or scratch_path(spark, "fetch_urls")).commit(rows)
+    return saved(rows, out or scratch_path(spark, "fetch_urls"))
 
 
 def crawl_coverage(spark: SparkSession, base_dir: str) -> DataFrame:

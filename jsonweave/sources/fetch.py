@@ -36,7 +36,7 @@ CHUNK = 64
 
 
 def http_transport(url: str, timeout: float) -> tuple:
-    """GET with the standard library; a non-2xx answer keeps its status and body.
+    """GET with the standard library; a non-2xx answer keeps its status, and a 404 its body.
 
     Whatever goes wrong comes back as an error, malformed urls and broken answers included.
     Only http and https are followed, as urls come from crawled documents. A body that is

@@ -1,7 +1,7 @@
 """Streaming jobs: the entity snapshot, hourly fetch health and first sightings.
 
 Each reads fetch rows as a file stream, keeps its per-key state in Spark's state store and
-writes changed keys through an upsert log (``jsonweave.streaming.upserts``). Progress lives
+appends the keys that change (``jsonweave.streaming.upserts``). Progress lives
 in the checkpoint folder, so a restart resumes after the last completed batch. No watermark
 is set: every row counts however late it arrives, and the state holds one row per key.
 """
@@ -18,7 +18,7 @@ from jsonweave import schemas
 from jsonweave.functions.json import strict_string, usable, usable_filter
 from jsonweave.operators.latest import best_per_key, smallest_first
 from jsonweave.plans.crawl import utc_hour
-from jsonweave.streaming.upserts import COMPACT_EVERY, batch_writer, read_upserts, run_to_end
+from jsonweave.streaming.upserts import batch_writer, read_upserts, run_to_end
 
 SNAPSHOT_OUT = ["url", "fetched_at", "status", "body", "error", "usable", "attempts"]
 HOURLY_KEYS = ["kind", "hour", "status"]
@@ -43,11 +43,10 @@ def fetch_stream(spark: SparkSession, source: str, max_files: int | None = None)
     return reader.parquet(source)
 
 
-def _start(df: DataFrame, out_dir: str, checkpoint: str, available_now: bool,
-           keys, columns, compact_every: int):
+def _start(df: DataFrame, out_dir: str, checkpoint: str, available_now: bool, columns):
     writer = (
         df.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(out_dir, keys, columns, compact_every))
+        .foreachBatch(batch_writer(out_dir, columns))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -55,8 +54,7 @@ def _start(df: DataFrame, out_dir: str, checkpoint: str, available_now: bool,
 
 
 def entity_snapshot_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                           available_now: bool = True, max_files: int | None = None,
-                           compact_every: int = COMPACT_EVERY) -> DataFrame:
+                           available_now: bool = True, max_files: int | None = None) -> DataFrame:
     """Upserts one snapshot row per url as fetch rows arrive; returns the table so far.
 
     The chosen row follows the batch snapshot rule (usable, then latest fetched_at, then
@@ -69,7 +67,7 @@ def entity_snapshot_stream(spark: SparkSession, source: str, out_dir: str, check
         payload=["status", "error"],
         aggs=[F.count(F.lit(1)).cast("bigint").alias("attempts")],
     )
-    query = _start(agg, out_dir, checkpoint, available_now, ["url"], SNAPSHOT_OUT, compact_every)
+    query = _start(agg, out_dir, checkpoint, available_now, SNAPSHOT_OUT)
     if available_now:
         run_to_end(query)
     return read_upserts(spark, out_dir, ["url"], SNAPSHOT_OUT)
@@ -77,8 +75,7 @@ def entity_snapshot_stream(spark: SparkSession, source: str, out_dir: str, check
 
 def fetch_status_hourly_stream(spark: SparkSession, sources: Mapping[str, str], out_dir: str,
                                checkpoint: str, available_now: bool = True,
-                               max_files: int | None = None,
-                               compact_every: int = COMPACT_EVERY) -> DataFrame:
+                               max_files: int | None = None) -> DataFrame:
     """Requests and failures per (kind, UTC hour, status) over several fetch streams."""
     streams = None
     for kind, source in sources.items():
@@ -88,20 +85,18 @@ def fetch_status_hourly_stream(spark: SparkSession, sources: Mapping[str, str],
         F.count(F.lit(1)).cast("bigint").alias("requests"),
         F.count(F.when(~usable("status", "body"), 1)).cast("bigint").alias("failures"),
     )
-    query = _start(agg, out_dir, checkpoint, available_now, HOURLY_KEYS, HOURLY_OUT, compact_every)
+    query = _start(agg, out_dir, checkpoint, available_now, HOURLY_OUT)
     if available_now:
         run_to_end(query)
     return read_upserts(spark, out_dir, HOURLY_KEYS, HOURLY_OUT)
 
 
 def first_seen_entities_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                               available_now: bool = True, max_files: int | None = None,
-                               compact_every: int = COMPACT_EVERY) -> DataFrame:
+                               available_now: bool = True, max_files: int | None = None) -> DataFrame:
     """Announces each url once, when its first usable fetch arrives, and keeps per url the
     earliest usable fetch (a late earlier row still wins) and the usable fetch count.
 
-    Announcements are appended to ``out_dir/announced`` for urls not announced by an
-    earlier batch; the returned table is the state so far.
+    Announcements are appended to ``out_dir/announced`` for urls not announced before; the returned table is the state so far.
     """
     rows = fetch_stream(spark, source, max_files).where(usable_filter("status", "body"))
     agg = best_per_key(
@@ -110,17 +105,16 @@ def first_seen_entities_stream(spark: SparkSession, source: str, out_dir: str, c
     )
     state_dir = f"{out_dir}/state"
     announced_dir = f"{out_dir}/announced"
-    write_state = batch_writer(state_dir, ["url"], FIRST_SEEN_OUT, compact_every)
+    write_state = batch_writer(state_dir, FIRST_SEEN_OUT)
 
     def announce(batch: DataFrame, batch_id: int) -> None:
         write_state(batch, batch_id)
         fresh = batch.select("url", F.col("fetched_at").alias("announced_for"))
         try:
-            earlier = spark.read.parquet(announced_dir).where(F.col("batch") < batch_id)
-            fresh = fresh.join(earlier.select("url"), "url", "left_anti")
+            fresh = fresh.join(spark.read.parquet(announced_dir).select("url"), "url", "left_anti")
         except AnalysisException:
             pass
-        fresh.write.mode("overwrite").parquet(f"{announced_dir}/batch={batch_id}")
+        fresh.write.mode("append").parquet(announced_dir)
 
     query = (
         agg.writeStream.outputMode("update").foreachBatch(announce)

@@ -1,12 +1,8 @@
-"""Keyed results of streaming aggregations, kept as an upsert log with periodic bases.
+"""Keyed results of streaming aggregations.
 
 A stateful aggregation in update mode emits, per micro-batch, the keys whose value changed.
-``foreachBatch`` writes those rows to ``<out>/log/batch=<id>``, replacing that folder if the
-batch is replayed after a restart, so a batch is never counted twice. Every
-``compact_every`` batches the latest row per key is also written to
-``<out>/base/upto=<id>``. Readers take the newest base and the log batches after it, per
-key the row of the highest batch, so reading does not slow down as the log grows. Nothing
-is deleted; old batches are simply no longer read.
+These rows are appended with the number of their batch, and readers take the last row of each
+key. A batch that is replayed after a restart appends the same rows again, which changes nothing.
 """
 
 from __future__ import annotations
@@ -19,55 +15,20 @@ from pyspark.sql import functions as F
 
 from jsonweave.operators.latest import best_per_key
 
-COMPACT_EVERY = 20
 
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
+def read_upserts(spark: SparkSession, out_dir: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame | None:
+    """The latest row per key; None before the first batch."""
     try:
-        return spark.read.parquet(path)
+        rows = spark.read.parquet(out_dir)
     except AnalysisException:
         return None
+    return best_per_key(rows, keys, ["batch"], payload=[c for c in columns if c not in keys]).select(*columns)
 
 
-def read_upserts(spark: SparkSession, out_dir: str, keys: Sequence[str],
-                 columns: Sequence[str], upto: int | None = None) -> DataFrame | None:
-    """The latest row per key over the newest base and the later batches (up to ``upto``);
-    None before the first batch."""
-    values = [c for c in columns if c not in keys]
-    base = _read(spark, f"{out_dir}/base")
-    log = _read(spark, f"{out_dir}/log")
-    parts = []
-    since = -1
-    if base is not None:
-        if upto is not None:
-            base = base.where(F.col("upto") <= upto)
-        newest = base.agg(F.max("upto")).first()[0]
-        if newest is not None:
-            since = newest
-            parts.append(base.where(F.col("upto") == newest).select(
-                *keys, *values, F.col("upto").alias("batch")))
-    if log is not None:
-        log = log.where(F.col("batch") > since)
-        if upto is not None:
-            log = log.where(F.col("batch") <= upto)
-        parts.append(log.select(*keys, *values, "batch"))
-    if not parts:
-        return None
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return best_per_key(rows, keys, ["batch"], payload=values).select(*keys, *values)
-
-
-def batch_writer(out_dir: str, keys: Sequence[str], columns: Sequence[str],
-                 compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function writing each batch's changed rows under its batch id, and a
-    base of the latest rows every ``compact_every`` batches."""
+def batch_writer(out_dir: str, columns: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function that appends each batch's changed rows."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*columns).write.mode("overwrite").parquet(f"{out_dir}/log/batch={batch_id}")
-        if (batch_id + 1) % compact_every == 0:
-            state = read_upserts(batch.sparkSession, out_dir, keys, columns, upto=batch_id)
-            state.write.mode("overwrite").parquet(f"{out_dir}/base/upto={batch_id}")
+        batch.select(*columns, F.lit(batch_id).cast("bigint").alias("batch")).write.mode("append").parquet(out_dir)
     return write
 
 
