@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -18,22 +19,36 @@ INLINE = set("""a abbr acronym b bdi bdo big br cite code data del dfn em font i
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th tr caption figcaption figure summary ul ol dl table tbody thead".split())
 #: An open element that a new one of the same kind ends, unless one of these lies between.
 ENDS_ITSELF = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
-#: Words in class, id and role that mark parts which do not belong to the article.
-ASIDE = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
-    contentinfo cookie cookies consent disqus footer gdpr menu modal nav navbar navigation newsletter notice notices pagination
-    pager popup promo promoted related replies reply share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar widget""".split())
+#: Words for parts that do not belong to the article. A class, id or role means such a part if it
+#: consists of these words and of words for places and boxes: ``cookie-notice`` does, ``share-price`` does not.
+ASIDE = set("""ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments complementary
+    contentinfo cookie cookies consent disqus footer gdpr menu nav navbar navigation newsletter notice notices pagination
+    pager replies reply signup sponsor sponsored subscribe""".split())
+#: The same, but page builders also name boxes so that hold the article itself.
+PERHAPS_ASIDE = set("banner modal popup promo promoted related share sharing sidebar social toolbar widget".split())
+BOXES = set("""area article bar block body bottom box center column container content entry footer form group header inner item
+    left list main outer page panel post reader right row section site thread title top user wrap wrapper""".split())
 LONG_PARAGRAPH = 25
 
 
+def set_aside(names: str) -> int:
+    """2 if a class, id or role marks a part that is no article, 1 if it may, 0 if not."""
+    most = 0
+    for name in names.lower().split():
+        words = {w for w in re.split(r"[^a-z]+", name) if w} - BOXES
+        if words and words <= ASIDE | PERHAPS_ASIDE:
+            most = max(most, 1 + (not words.isdisjoint(ASIDE)))
+    return most
+
+
 class Element:
-    """An element with its children and texts in page order, and its score as a container."""
+    """An element with its children and texts in page order, and its points as a container."""
 
-    __slots__ = ("tag", "parent", "parts", "hidden", "score", "size", "linked")
+    __slots__ = ("tag", "parent", "parts", "aside", "score", "size", "linked", "kept")
 
-    def __init__(self, tag: str, parent: Element | None, hidden: bool) -> None:
-        self.tag, self.parent, self.parts, self.hidden = tag, parent, [], hidden
-        self.score, self.size, self.linked = 0.0, 0, 0
+    def __init__(self, tag: str, parent: Element | None, aside: int) -> None:
+        self.tag, self.parent, self.parts, self.aside = tag, parent, [], aside
+        self.score, self.size, self.linked, self.kept = 0.0, 0, 0, False
 
 
 class Tree(HTMLParser):
@@ -41,15 +56,22 @@ class Tree(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.at = Element("html", None, False)
+        self.root = self.at = Element("html", None, 0)
+        self.elements = [self.root]  # each after its parent
+        self.open: Counter[str] = Counter()
+
+    def leave(self, element: Element) -> None:
+        """Close ``element`` and all that is open in it."""
+        while self.at is not element.parent:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def close_open(self, tag: str, until: set[str]) -> None:
         """Leave the nearest open ``tag`` element, unless one of ``until`` is nearer."""
         element = self.at
-        while element.parent and element.tag not in until:
+        while self.open[tag] and element.parent and element.tag not in until:
             if element.tag == tag:
-                self.at = element.parent
-                return
+                return self.leave(element)
             element = element.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -59,39 +81,40 @@ class Tree(HTMLParser):
             self.close_open("p", {"td", "th", "li", "div", "section", "article", "main", "blockquote"})
         if tag in ENDS_ITSELF:
             self.close_open(tag, ENDS_ITSELF[tag])
-        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        named = re.sub(r"\b(has|with|without|no)[-_]?[a-z]+", "", named)  # layout, not content: has-sidebar
-        hidden = tag in UNSEEN or any(k == "hidden" for k, _ in attrs) or not ASIDE.isdisjoint(re.split(r"[^a-z]+", named))
-        if tag == "header":  # a page's own header, not that of its article
-            above = self.at
-            while above and above.tag not in ("article", "main"):
-                above = above.parent
-            hidden |= above is None
-        element = Element(tag, self.at, hidden)
+        aside = set_aside(" ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))) if attrs else 0
+        # A header outside the article is the page's own.
+        if tag in UNSEEN or any(k == "hidden" for k, _ in attrs) or tag == "header" and not self.open["article"] + self.open["main"]:
+            aside = 3
+        element = Element(tag, self.at, aside)
         self.at.parts.append(element)
+        self.elements.append(element)
         if tag not in VOID:
+            self.open[tag] += 1
             self.at = element
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
         if tag not in VOID and tag not in ("html", "body"):
-            self.at = self.at.parent
+            self.leave(self.at)
 
     def handle_endtag(self, tag: str) -> None:
         element = self.at
-        while element.parent and element.tag != tag:
+        while self.open[tag] and element.parent and element.tag != tag:
             if tag in INLINE and element.tag not in INLINE:
                 return
             element = element.parent
-        if element.parent:
-            self.at = element.parent
+        if self.open[tag] and element.parent:
+            self.leave(element)
 
     def handle_data(self, data: str) -> None:
         self.at.parts.append(data)
 
 
-def blocks(root: Element) -> list[tuple[Element, str, int]]:
-    """Texts between block boundaries in page order: their element, the text, characters in links."""
+def blocks(root: Element, hidden: int) -> list[tuple[Element, str, int]]:
+    """Texts between block boundaries in page order: their element, the text, characters in links.
+
+    Elements set aside to the degree ``hidden`` or more are left out.
+    """
     out, pieces, linked, owner = [], [], 0, root
 
     def end() -> None:
@@ -111,11 +134,11 @@ def blocks(root: Element) -> list[tuple[Element, str, int]]:
         elif isinstance(part, str):
             pieces.append(part)
             linked += len(part) if link else 0
-        elif part.tag in INLINE and not part.hidden:
+        elif part.tag in INLINE and part.aside < hidden:
             if part.tag == "br":
                 pieces.append(" ")
             todo += [(p, block, link or part.tag == "a") for p in reversed(part.parts)]
-        elif not part.hidden:
+        elif part.aside < hidden:
             end()
             owner = part
             todo.append((None, block, link))
@@ -126,52 +149,58 @@ def blocks(root: Element) -> list[tuple[Element, str, int]]:
     return out
 
 
+def best_container(elements: list[Element], found: list[tuple[Element, str, int]]) -> Element | None:
+    """The container with the most points for its paragraphs; None if there is no text.
+
+    A paragraph gives a point if it is long, one for each comma and one for each hundred
+    characters up to three. Its container gets them all, the next one half, the one after that a
+    quarter, and so on. The more of a container's text lies in links, the less its points count.
+    """
+    for e in elements:
+        e.score, e.size, e.linked = 0.0, 0, 0
+    for element, text, linked in found:
+        element.score += (len(text) >= LONG_PARAGRAPH) + text.count(",") + min(len(text) / 100, 3)
+        element.size += len(text)
+        element.linked += linked
+    for e in reversed(elements[1:]):  # from the leaves up
+        e.parent.score += e.score if e.tag in PARAGRAPHS or e.tag in INLINE else e.score / 2
+        e.parent.size += e.size
+        e.parent.linked += e.linked
+    containers = [e for e in elements if e.size and e.tag not in PARAGRAPHS and e.tag not in INLINE]
+    return max(containers, key=lambda e: e.score * (1 - e.linked / e.size), default=None)
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by an empty line.
 
-    Every paragraph gives points to the containers around it: one if it is long, one for
-    each comma and one for each hundred characters up to three; all to the nearest
-    container, half to the next, a third to the one after, and so on. A container's points count less
-    the more of its text lies in links. The best container stays, with those siblings that
-    are not mostly links; within an article element, that is the whole article.
+    The best container stays, with those siblings and texts beside it that are not mostly links;
+    if it belongs to an article element, that is the whole article. So do first-rank headings, which may stand
+    apart. Parts whose name may or may not set them aside count only if there is no long paragraph elsewhere.
     """
     tree = Tree()
     tree.feed(html or "")
     tree.close()
-    found = blocks(tree.root)
-    seen: dict[int, Element] = {}
-    for element, text, linked in found:
-        points = (len(text) >= LONG_PARAGRAPH) + text.count(",") + min(len(text) / 100, 3)
-        container, share = element, 1
-        while container:
-            container.size += len(text)
-            container.linked += linked
-            if container.tag not in PARAGRAPHS:
-                container.score += points / share
-                share += 1
-                seen[id(container)] = container
-            container = container.parent
-    if not seen:
+    found = blocks(tree.root, 1)
+    if any(e.aside == 1 for e in tree.elements) and not any(len(text) >= LONG_PARAGRAPH for _, text, _ in found):
+        found = blocks(tree.root, 2)
+    best = best_container(tree.elements, found)
+    if best is None:
         return ""
-    best = max(seen.values(), key=lambda e: e.score * (1 - e.linked / e.size))
     above = best
-    while above.parent:
-        if above.tag in ("article", "main"):
-            best = above
-            break
+    while above.parent and above.tag not in ("article", "main"):
         above = above.parent
-    kept = {id(best)}
-    if best.parent and best.tag not in ("article", "main"):
-        kept |= {id(s) for s in best.parent.parts if isinstance(s, Element) and s.linked * 2 < s.size}
-
-    def inside(element: Element | None) -> bool:
-        while element:
-            if id(element) in kept:
-                return True
-            element = element.parent
-        return False
-
-    return "\n\n".join(text for element, text, _ in found if inside(element))
+    beside = None
+    if above.parent:
+        best = above
+    elif best.parent:
+        beside = best.parent
+        for part in beside.parts:
+            if isinstance(part, Element):
+                part.kept = part.linked * 2 < part.size
+    best.kept = True
+    for e in tree.elements[1:]:  # parents first
+        e.kept = e.kept or e.parent.kept or e.tag == "h1"
+    return "\n\n".join(text for element, text, linked in found if element.kept or element is beside and linked * 2 < len(text))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +39,72 @@ def test_odd_pages(html, text):
     assert main_text(html) == text
 
 
+LONG = "A long paragraph, with commas, and words."
+
+
+@pytest.mark.parametrize(("html", "text"), [
+    (f'<div class="elementor-widget"><p>{LONG}</div><footer>us</footer>', [LONG]),
+    (f'<div class="share-price"><p>{LONG}</div>', [LONG]),
+    (f'<div class="widget"><p>{LONG}</p></div><div class="ad"><p>Buy, buy, buy, and buy this too</div>', [LONG]),
+    (f'<aside>Other</aside><article class="post comment-open"><p>{LONG}</article>', [LONG]),
+    (f"<div>Text beside it.<div><p>{LONG}<p>{LONG}</div></div>", ["Text beside it.", LONG, LONG]),
+    (f"<div><div><h1>Title</h1></div></div><div><div><div><p>{LONG}<p>{LONG}</div></div></div>", ["Title", LONG, LONG]),
+    ('<div class="cookie-notice"><p>We use cookies, as everybody does, to serve you.</div>', [""])])
+def test_names_do_not_cost_an_article(html, text):
+    assert main_text(html).split("\n\n") == text
+
+
+def test_pages_without_article_against_a_recursive_scoring():
+    """Made-up nested boxes; the score of each is computed by its definition."""
+    draw = random.Random(5)
+
+    def box(depth):
+        inner = []
+        for _ in range(draw.randint(1, 4)):
+            if depth and draw.random() < 0.5:
+                inner.append(box(depth - 1))
+            else:
+                inner.append((", ".join(["word"] * draw.randint(1, 30)), draw.random() < 0.2))
+        return inner
+
+    def html(node):
+        if isinstance(node, list):
+            return f"<div>{''.join(map(html, node))}</div>"
+        return f"<p><a href=x>{node[0]}</a></p>" if node[1] else f"<p>{node[0]}</p>"
+
+    def texts(node):
+        return [t for part in node for t in texts(part)] if isinstance(node, list) else [node]
+
+    def points(node):
+        own = [p for p in node if isinstance(p, tuple)]
+        return sum((len(t) >= 25) + t.count(",") + min(len(t) / 100, 3) for t, _ in own) + sum(points(p) / 2 for p in node if isinstance(p, list))
+
+    def linked(node):
+        return sum(len(t) for t, link in texts(node) if link) / sum(len(t) for t, _ in texts(node))
+
+    def boxes(node, parent=None):
+        yield node, parent
+        for part in node:
+            if isinstance(part, list):
+                yield from boxes(part, node)
+
+    for _ in range(200):
+        page = [box(4), box(4)]  # the page itself is a container too
+        best, parent = max(boxes(page), key=lambda b: points(b[0]) * (1 - linked(b[0])))
+        kept = [best] if parent is None else [p for p in parent if p is best or linked(p) * 2 < 1]
+        assert main_text("".join(map(html, page))).split("\n\n") == [t for part in kept for t, _ in texts(part)]
+
+
+def test_time_grows_with_the_page_not_its_depth():
+    def seconds(count):
+        start = time.process_time()
+        assert len(main_text("<div>text" * count).split("\n\n")) >= 1
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40000) < 30 * seconds(4000)
+
+
 def test_main_texts_of_a_table(spark):
     rows = spark.createDataFrame([(1, "u", PAGE), (1, "u", PAGE), (None, None, None)], "page_id long, url string, html string")
     found = main_texts(rows.withColumn("text", F.lit("other"))).collect()
