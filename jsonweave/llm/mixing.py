@@ -83,9 +83,10 @@ def mix_sources(documents: DataFrame, levels: Sequence[str], tokens: Column, sha
 
     ``share`` times all tokens is the budget; None takes the least budget that uses every
     document, so that weights decide only how often documents are repeated. A leaf whose budget exceeds its tokens repeats
-    its documents, at most ``max_epochs`` times; the last, partial epoch is the longest
-    prefix of a seeded random order that stays within the budget. Returns one row per
-    chosen doc_id: the levels, tokens, and epochs (how often it is used). Null and empty
+    its documents, at most ``max_epochs`` times; the last, partial epoch is the prefix of a
+    seeded random order that has just as many tokens as are left, so its last document is cut. Returns one row per
+    chosen doc_id: the levels, tokens, epochs (how often it is used) and used_tokens, which are
+    fewer than tokens * epochs if its last use is cut. Null and empty
     level values are one node. Rows that repeat a ``doc_id`` are one document of their
     greatest values; rows without one are left out. Documents without tokens cost nothing
     and are chosen with the part of the order that they fall into.
@@ -109,10 +110,13 @@ def mix_sources(documents: DataFrame, levels: Sequence[str], tokens: Column, sha
     before = F.sum("in_slice").over(Window.partitionBy(*levels).orderBy("slice"))
     slices = rows.groupBy(key).agg(F.sum("tokens").alias("in_slice")).withColumn("before", before - F.col("in_slice"))
     rows = rows.join(slices, key)
-    inside = (F.col("before") + F.col("in_slice") <= F.col("rest")).cast("int")
-    cut = (F.col("before") <= F.col("rest")) & (inside == 0)
+    inside = F.col("before") + F.col("in_slice") <= F.col("rest")
+    cut = (F.col("before") <= F.col("rest")) & ~inside
     running = F.sum("tokens").over(Window.partitionBy(*key).orderBy("place", "doc_id"))
-    chosen = rows.where(~cut).withColumn("last", inside).union(
-        rows.where(cut).withColumn("last", (F.col("before") + running <= F.col("rest")).cast("int")))
-    return chosen.withColumn("epochs", F.least(F.col("whole") + F.col("last"), F.lit(max_epochs)).cast("int")).where("epochs > 0").select(
-        "doc_id", *levels, "tokens", "epochs")
+    left = F.floor(F.col("rest") + 1e-6) - F.col("before") - running + F.col("tokens")
+    last = F.when(F.col("whole") >= max_epochs, -1).otherwise(F.least(F.col("tokens"), left))
+    chosen = rows.where(~cut).withColumn("last", F.when(inside & (F.col("whole") < max_epochs), F.col("tokens")).otherwise(-1)).unionByName(
+        rows.where(cut).withColumn("last", last))
+    used = (F.col("last") > 0) | ((F.col("last") == 0) & (F.col("tokens") == 0))
+    return chosen.withColumn("epochs", (F.col("whole") + used.cast("int")).cast("int")).where("epochs > 0").select(
+        "doc_id", *levels, "tokens", "epochs", (F.col("whole") * F.col("tokens") + F.greatest("last", F.lit(0))).cast("long").alias("used_tokens"))

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jsonweave.llm.storage import written
@@ -20,39 +20,43 @@ from jsonweave.llm.tokens import encoder
 END_OF_DOCUMENT = 0
 #: Pieces that are packed together in one task: enough to waste under one percent.
 PIECES_PER_GROUP = 8192
+#: Share of a group's sequences, the emptiest, that are packed a second time.
+REPACKED = 0.2
+MOST_COPIES = 64
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACES = PIECES + ", sequence_id long, offset long"
 
 
-def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, with_ids: bool = False) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame:
     """Tokenize whole texts, end each with token 0, and cut those longer than ``capacity``.
 
     All pieces of a cut document but the first are ``capacity`` tokens long. Returns doc_id,
-    piece, start, length and the CRC-32 of the piece's little-endian 32-bit ids; with
-    ``with_ids``, also ``ids``, the tokens themselves. A null text counts as empty.
+    piece, start, length and the CRC-32 of the piece's little-endian 32-bit ids. A null text counts
+    as empty. A text that follows itself, as copies of a document do, is tokenized once.
     """
-    schema = PIECES + (", ids array<int>" if with_ids else "")
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()] + [pa.list_(pa.int32())] * with_ids
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_file)
+        last, pieces = None, []
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
                 rows = []
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1), strict=True):
-                    ids = encode(text.as_py() or "")
-                    ids.append(END_OF_DOCUMENT)
-                    lead = len(ids) % capacity or capacity
-                    for k, end in enumerate(range(lead, len(ids) + 1, capacity)):
-                        start = max(0, end - capacity) if k else 0
-                        piece = ids[start:end]
-                        rows.append((doc_id, k, start, end - start, checksum(piece)) + (piece.tolist(),) * with_ids)
+                for doc_id, value in zip(part.column(0).to_pylist(), part.column(1), strict=True):
+                    text = value.as_py() or ""
+                    if text != last:
+                        ids = encode(text)
+                        ids.append(END_OF_DOCUMENT)
+                        edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
+                        pieces = [(k, a, b - a, checksum(ids[a:b])) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True))]
+                        last = text
+                    rows += [(doc_id, *piece) for piece in pieces]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
+                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
+                    ["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return documents.select("doc_id", "text").mapInArrow(cut, schema)
+    return documents.select("doc_id", "text").mapInArrow(cut, PIECES)
 
 
 def checksum(ids: array) -> int:
@@ -94,25 +98,65 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     return bins, offsets
 
 
+def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bin number and offset of each piece, each placed in the fullest bin with room for it."""
+    open_bins: list[list[int]] = [[] for _ in range(capacity + 1)]
+    some = np.zeros(capacity + 1, dtype=bool)
+    bins, offsets, used = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64), 0
+    for i, size in enumerate(lengths.tolist()):
+        gap = size + int(some[size:].argmax())
+        if some[gap]:
+            number = open_bins[gap].pop()
+            some[gap] = bool(open_bins[gap])
+        else:
+            gap, number, used = capacity, used, used + 1
+        bins[i], offsets[i] = number, capacity - gap
+        open_bins[gap - size].append(number)
+        some[gap - size] = True
+    return bins, offsets
+
+
+def tightened(lengths: np.ndarray, bins: np.ndarray, offsets: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same packing with its emptiest bins packed anew by best fit, if that saves any.
+
+    The stock of gaps that the sum-of-squares rule keeps for later pieces is left over at the end.
+    """
+    filled = np.bincount(bins, weights=lengths)
+    worst = np.argsort(filled, kind="stable")[:math.ceil(len(filled) * REPACKED)]
+    again = np.flatnonzero(np.isin(bins, worst))
+    new, places = best_fit(lengths[again], capacity)
+    if new.max(initial=-1) + 1 >= len(worst):
+        return bins, offsets
+    bins, offsets = bins.copy(), offsets.copy()
+    bins[again], offsets[again] = np.sort(worst)[new], places
+    return bins, offsets
+
+
 def pack(pieces: DataFrame, capacity: int, per_group: int = PIECES_PER_GROUP) -> DataFrame:
     """Add sequence_id and offset to pieces of at most ``capacity`` tokens.
 
     Pieces are dealt by a hash of their document and number into groups of about
-    ``per_group``; each group is packed on its own, longest piece first. The placement does
-    not depend on partitions or on the order of rows. Needs doc_id, piece and length; other
-    columns travel along.
+    ``per_group``; each group is packed on its own, longest piece first. Copies of a document go to
+    different groups, so no sequence repeats one (with more than MOST_COPIES, some may). The
+    placement does not depend on partitions or on the order of rows. Needs doc_id, piece, length and
+    ids_crc32; other columns travel along.
     """
-    groups = max(1, math.ceil(pieces.count() / per_group))
+    copies = pieces.where("piece = 0 and doc_id is not null").groupBy("doc_id").count().agg(F.max("count")).first()[0] or 1
+    groups = max(1, math.ceil(pieces.count() / per_group), min(copies, MOST_COPIES))
     out = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
 
     def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop(columns="group").sort_values(
             ["length", "doc_id", "piece"], ascending=[False, True, True], kind="stable")
-        bins, offsets = sum_of_squares(rows["length"].to_numpy(), capacity)
+        lengths = rows["length"].to_numpy()
+        bins, offsets = tightened(lengths, *sum_of_squares(lengths, capacity), capacity)
         return rows.assign(sequence_id=bins + (int(key[0]) << 32), offset=offsets)
 
-    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))
-    return pieces.withColumn("group", group).groupBy("group").applyInPandas(
+    group = F.xxhash64("doc_id", "piece", F.when(F.col("doc_id").isNull(), F.col("ids_crc32")))
+    if copies > 1:
+        copy = F.row_number().over(Window.partitionBy("doc_id", "piece").orderBy("length", "ids_crc32"))
+        group = F.shiftright(group, 1) + F.when(F.col("doc_id").isNull(), 0).otherwise(copy)
+    return pieces.withColumn("group", F.pmod(group, F.lit(groups))).groupBy("group").applyInPandas(
         place, f"{out}, sequence_id long, offset long")
 
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from jsonweave.llm.mixing import leaf_budgets, mix_sources
-from jsonweave.llm.packing import packed_documents, sum_of_squares
+from jsonweave.llm.packing import pack, packed_documents, sum_of_squares, tightened
 from jsonweave.llm.tokens import encoder
 from tests.llm.tables import documents, varied_texts
 
@@ -94,6 +94,37 @@ def test_pipeline_mix_uses_every_document_and_repeats_short_sources(spark):
     assert 145 <= sum(times[i] for i in range(150, 190)) <= 150
 
 
+def test_mix_meets_its_weights_with_uneven_documents(spark):
+    rows = spark.createDataFrame([(i, f"s{i % 7}", i % 3, 1 + (i * i) % 997) for i in range(700)], "doc_id long, source string, d long, n long")
+    chosen = mix_sources(rows, ["d", "source"], F.col("n"), 0.4, {("0",): 3.0, ("1",): 2.0}, max_epochs=3)
+    used = {r["d"]: r["used"] for r in chosen.groupBy("d").agg(F.sum("used_tokens").alias("used")).collect()}
+    total = rows.agg(F.sum("n")).first()[0]
+    assert used == pytest.approx({"0": total * 0.2, "1": total * 0.4 / 3, "2": total * 0.2 / 3}, abs=7)  # less than a token a source
+    assert chosen.where("used_tokens > tokens * epochs or used_tokens <= tokens * (epochs - 1)").count() == 0
+    assert chosen.where("used_tokens < tokens * epochs").count() <= 21  # one cut document a source at most
+
+
+@pytest.mark.parametrize("per_group", [8192, 40])
+def test_no_sequence_holds_two_copies(spark, per_group):
+    rows = [(i if i % 10 else None, 0, 0, 1 + i * i % 300, i) for i in range(400) for _ in range(1 + i % 4)]
+    packed = pack(spark.createDataFrame(rows, "doc_id long, piece int, start long, length long, ids_crc32 long"), 2048, per_group)
+    assert packed.count() == len(rows)
+    assert packed.where("doc_id is not null").groupBy("sequence_id", "doc_id").count().where("count > 1").count() == 0
+    assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end")).where("n > 2048 or n <> end").count() == 0
+
+
+def test_packing_the_emptiest_bins_again_saves_bins():
+    draw, capacity = np.random.default_rng(2), 2048
+    lengths = np.sort(np.minimum(draw.lognormal(5.5, 1.2, 6000).astype(int) + 1, capacity))[::-1]
+    first = sum_of_squares(lengths, capacity)
+    bins, offsets = tightened(lengths, *first, capacity)
+    assert len(set(bins)) <= len(set(first[0])) and len(set(bins)) <= 1.005 * lengths.sum() / capacity + 1
+    for b in range(bins.max() + 1):
+        own = np.flatnonzero(bins == b)
+        own = own[np.argsort(offsets[own])]
+        assert offsets[own].tolist() == [0, *np.cumsum(lengths[own])[:-1]][:len(own)] and lengths[own].sum() <= capacity
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_stages_keep_the_columns_of_documents(spark, data_root, empty):
     folder = os.path.join(data_root, "sf0.001")
