@@ -38,10 +38,15 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, those of short sources repeated towards the target weights."""
+    """All documents that have an id, those of short sources repeated towards the target weights.
+
+    A last use that the mix would cut counts if it covers at least half of the document. Copies
+    stand next to each other.
+    """
     share_package(spark)
     chosen = mix_sources(with_domain(docs), MIX_LEVELS, token_count("text", tokenizer_file()), None, MIX_WEIGHTS, MIX_EPOCHS)
-    epochs = chosen.select("doc_id", F.sequence(F.lit(1), "epochs").alias("epochs"))
+    times = F.greatest(F.round(F.col("used_tokens") / F.greatest("tokens", F.lit(1))), F.lit(1)).cast("int")
+    epochs = chosen.select("doc_id", F.sequence(F.lit(1), times).alias("epochs"))
     return docs.join(epochs, "doc_id").select(*(docs[c] for c in docs.columns), F.explode("epochs").alias("epoch")).select(docs.columns)
 
 
