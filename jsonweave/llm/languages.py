@@ -15,6 +15,8 @@ from jsonweave.llm.texts import slices, text_bytes
 
 UNKNOWN = "und"
 ORDER = 3
+#: The byte that stands before a text.
+EDGE = 10
 BITS = 7
 SYMBOLS = 1 << BITS
 #: Bound of the model: code lengths kept for contexts, symbols and languages together.
@@ -39,8 +41,12 @@ def gram_counts(texts: DataFrame) -> DataFrame:
             for part in slices(batch, "text"):
                 data, offsets = text_bytes(part.column("text"))
                 codes, names = np.unique(part.column("lang").to_pylist(), return_inverse=True)[::-1]
-                padded = np.concatenate((np.full(ORDER, 10, np.uint8), data)).astype(np.int64)
-                grams = sum(padded[k:len(data) + k] << (8 * (ORDER - k)) for k in range(ORDER + 1))
+                starts = offsets[:-1][np.diff(offsets) > 0]
+                grams, before = data.astype(np.int64), data
+                for k in range(ORDER):  # a text starts after line ends, whatever text came before it
+                    before = np.concatenate((before[:1], before[:-1]))
+                    before[starts] = EDGE
+                    grams |= before.astype(np.int64) << (8 * (k + 1))
                 values, n = np.unique(np.repeat(codes, np.diff(offsets)) << 32 | grams, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(names[values >> 32].tolist(), pa.string()), pa.array(values & 0xFFFFFFFF), pa.array(n)],
@@ -55,13 +61,15 @@ class ContextTrees:
     """Frozen statistics of all languages as one table of code lengths.
 
     ``bits[row, symbol, language]`` is the exact code length of a symbol after a context;
-    ``row_of`` maps every context of full order to the longest one that has a row.
+    ``row_of`` maps every context of full order to the longest one that has a row. Rare bytes
+    share a symbol, after which ``shared_bits[byte, language]`` tells which one it is.
     """
 
     languages: list[str]
     symbol_of: np.ndarray
     row_of: np.ndarray
     bits: np.ndarray
+    shared_bits: np.ndarray
 
     @classmethod
     def learn(cls, lang: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> ContextTrees:
@@ -70,7 +78,7 @@ class ContextTrees:
         A symbol seen after a context has probability count / (total + distinct). Any other
         escapes with probability distinct / (total + distinct) to the next shorter context,
         at last to a uniform choice. The SYMBOLS - 1 most frequent bytes have a symbol of
-        their own, all others share one.
+        their own. All others share one, and are told apart by how often each occurs in the language.
         """
         languages, who = np.unique(lang, return_inverse=True)
         frequency = np.bincount(grams & 255, weights=counts, minlength=256)
@@ -79,13 +87,18 @@ class ContextTrees:
         symbol_of = np.full(256, SYMBOLS - 1, dtype=np.uint8)
         symbol_of[frequent] = np.arange(len(frequent))
         symbol = symbol_of[grams & 255]
+        rare = symbol_of == SYMBOLS - 1
+        each = np.zeros((256, len(languages)))
+        np.add.at(each, (grams & 255, who), counts)
+        shared_bits = np.where(rare[:, None], np.log2((each[rare] + 1).sum(axis=0)) - np.log2(each + 1), 0) if rare.any() else 0 * each
         context = sum(symbol_of[grams >> (8 * (k + 1)) & 255].astype(np.int64) << (BITS * k) for k in range(ORDER))
 
         size = [np.bincount(context & ((1 << BITS * k) - 1), weights=counts, minlength=1 << BITS * k)
                 for k in range(ORDER + 1)]
         rows = max(1, TABLE_ENTRIES // (SYMBOLS * len(languages)))
         least = np.append(np.sort(np.concatenate(size))[::-1], np.zeros(rows + 1))[rows]
-        bits = np.full((1, 1, len(languages)), 8.0)  # an unseen byte: one of 256
+        bits = np.full((1, SYMBOLS, len(languages)), 8.0)  # an unseen byte: one of 256
+        bits[0, -1] -= np.log2(max(rare.sum(), 1))
         row_of, tables, used = np.zeros(1, dtype=np.int64), [], 0
         for k in range(ORDER + 1):
             mask = (1 << BITS * k) - 1
@@ -107,17 +120,17 @@ class ContextTrees:
             table = np.where(seen > 0, found, np.where(total > 0, escaped, shorter)).astype(np.float32)
             tables.append(table)
             used += len(kept)
-        return cls(languages.tolist(), symbol_of, row_of.astype(np.int32), np.concatenate(tables))
+        return cls(languages.tolist(), symbol_of, row_of.astype(np.int32), np.concatenate(tables), shared_bits.astype(np.float32))
 
     def code_lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Bits that each language's tree needs for each text: texts x languages."""
         out = np.zeros((len(offsets) - 1, len(self.languages)))
         block = max(1, (1 << 22) // len(self.languages))
         symbols = self.symbol_of[data]
-        context = contexts(symbols, offsets[:-1][np.diff(offsets) > 0], int(self.symbol_of[10]))
+        context = contexts(symbols, offsets[:-1][np.diff(offsets) > 0], int(self.symbol_of[EDGE]))
         for begin in range(0, len(data), block):
             end = min(begin + block, len(data))
-            bits = self.bits[self.row_of[context[begin:end]], symbols[begin:end]]
+            bits = self.bits[self.row_of[context[begin:end]], symbols[begin:end]] + self.shared_bits[data[begin:end]]
             first, last = np.searchsorted(offsets, [begin, end - 1], side="right") - 1
             texts = np.arange(first, last + 1)
             texts = texts[offsets[texts + 1] > offsets[texts]]

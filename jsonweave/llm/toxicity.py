@@ -64,8 +64,8 @@ def grams(batch: pa.RecordBatch, wanted: np.ndarray) -> tuple[np.ndarray, np.nda
     return both // SPACE, both % SPACE
 
 
-def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """In how many texts of class 0 and 1 each n-gram occurs (2 x SPACE), and the class sizes."""
+def document_frequencies(texts: DataFrame) -> DataFrame:
+    """In how many texts of class 0 and 1 each n-gram feature occurs: gram, n0, n1."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(2 * SPACE, dtype=np.int32)
         every = np.ones(SPACE, dtype=bool)
@@ -73,15 +73,24 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             for part in slices(batch, "text", SLICE):
                 row, gram = grams(part, every)
                 np.add.at(total, part.column("toxic").to_numpy()[row] * SPACE + gram, 1)
-        for start in range(0, len(total), OUTPUT):
-            at = np.flatnonzero(total[start:start + OUTPUT]) + start
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at], pa.int64())], ["gram", "n"])
+        total = total.reshape(2, SPACE)
+        for start in range(0, SPACE, OUTPUT):
+            at = np.flatnonzero(total[:, start:start + OUTPUT].any(axis=0)) + start
+            yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(n[at], pa.int64()) for n in total)], ["gram", "n0", "n1"])
 
-    found = texts.select("toxic", "text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(2 * SPACE)
-    out[found.column("gram").to_numpy()] = found.column("n").to_numpy()
-    sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
-    return out.reshape(2, SPACE), np.array([sizes.get(k, 0) for k in (0, 1)])
+    return texts.select("toxic", "text").mapInArrow(count, "gram long, n0 long, n1 long").groupBy("gram").agg(
+        F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+
+
+def clearest(frequencies: DataFrame, size: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The FEATURES n-grams whose frequencies differ most clearly between the classes, and their
+    naive Bayes log-count ratios. Only these leave Spark."""
+    share = [(F.col(f"n{k}") + 1) / (size[k] + 2) for k in (0, 1)]
+    pooled = (F.col("n0") + F.col("n1")) / sum(size)
+    spread = F.sqrt((pooled * (1 - pooled) + 1e-9) * (1 / size[0] + 1 / size[1]))
+    ranked = frequencies.where("n0 + n1 >= 3").select("gram", F.log(share[1] / share[0]).alias("ratio"), (F.abs(share[1] - share[0]) / spread).alias("clarity"))
+    found = ranked.where("clarity > 0").orderBy(F.desc("clarity"), "gram").limit(FEATURES).orderBy("gram").toArrow()
+    return found.column("gram").to_numpy(), found.column("ratio").to_numpy()
 
 
 class ToxicityModel:
@@ -107,17 +116,10 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, texts_per_class: int
     known = documents.where("length(text) > 0").select("doc_id").join(labels, "doc_id")
     sampled = F.broadcast(about_per_value(known, "toxic", texts_per_class))
     sample = written(documents.where("length(text) > 0").select("doc_id", "text").join(sampled, "doc_id"), "labelled-texts")
-    frequency, size = document_frequencies(sample)
-    if not size.all():
+    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
         return None
-    share = (frequency + 1) / (size[:, None] + 2)
-    ratio = np.log(share[1] / share[0])
-    pooled = frequency.sum(0) / size.sum()
-    clarity = np.abs(share[1] - share[0]) / np.sqrt((pooled * (1 - pooled) + 1e-9) * (1 / size).sum())
-    clarity[frequency.sum(0) < 3] = 0
-    chosen = np.sort(np.argsort(-clarity, kind="stable")[:FEATURES])
-    chosen = chosen[clarity[chosen] > 0]
-    scale = ratio[chosen]
+    chosen, scale = clearest(document_frequencies(sample), (sizes[0], sizes[1]))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.zeros(SPACE, dtype=bool)

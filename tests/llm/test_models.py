@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jsonweave.llm.languages import ContextTrees, learn_languages, predict_languages
+from jsonweave.llm.languages import ContextTrees, gram_counts, learn_languages, predict_languages
 from jsonweave.llm.queries import language_of_documents, toxicity_of_documents
 from jsonweave.llm.toxicity import learn_toxicity, score_toxicity
 from tests.llm.tables import documents
@@ -61,6 +61,25 @@ def test_code_lengths_are_those_of_the_context_trees():
             assert found == pytest.approx(plain_bits(text, learned[lang]), abs=1e-3)
 
 
+def test_rare_bytes_have_code_lengths_of_their_own():
+    """Over all bytes that could follow, chances sum to one at most, and a frequent rare byte costs less."""
+    draw = np.random.default_rng(0)
+    learned = {"x": bytes(draw.integers(0, 256, 20000).tolist()) + b"\xfe" * 20, "y": bytes(range(256)) * 9 + b"\xfd" * 30}
+    trees = ContextTrees.learn(*counted(learned))
+    after = np.frombuffer(b"".join(b"zq" + bytes([b]) for b in range(256)), np.uint8)
+    bits = trees.code_lengths(after, np.arange(0, 769, 3)) - trees.code_lengths(after.reshape(-1, 3)[:, :2].ravel(), np.arange(0, 513, 2))
+    assert (np.exp2(-bits).sum(axis=0) <= 1 + 1e-4).all()
+    assert len(np.unique(bits.round(4), axis=0)) > 5
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_counts_do_not_depend_on_partitions(spark, parts):
+    texts = {"x": b"the cat sat", "y": "ein Bär, él".encode(), "z": b"a"}
+    rows = spark.createDataFrame([(lang, t.decode()) for lang, t in texts.items()] + [("x", "")], "lang string, text string").repartition(parts)
+    expected = {(lang, gram): n for lang, gram, n in zip(*counted(texts), strict=True)}
+    assert {(r["lang"], r["gram"]): r["n"] for r in gram_counts(rows).collect()} == expected
+
+
 def test_language_of_held_out_documents(spark, sf001):
     truth = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "lang")
     found = language_of_documents(spark, sf001)
