@@ -27,26 +27,33 @@ def byte_of_symbol() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+@cache
+def plain_tokenizer(file: str) -> Tokenizer:
+    return Tokenizer.from_file(file)
+
+
 @cache
 def encoder(file: str) -> Callable[[str], array]:
     """A function from a text to its token ids, without special tokens added.
 
     The vocabulary comes from a ``tokenizers`` JSON file. Ordinary texts go through
     ``tiktoken`` with the same merges, several times as fast; texts in which a special
-    token is spelt out go through ``tokenizers`` itself.
+    token is spelt out go through ``tokenizers`` itself, which is loaded only for these and
+    takes more memory than all else here.
     """
     tokenizer = Tokenizer.from_file(file)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     byte = byte_of_symbol()
     ranks = {bytes(byte[c] for c in token): i
              for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if token not in special}
+    del tokenizer
     fast, careful = (
         tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         for name, pattern in (("single", SPLIT_SINGLE_SPACES), ("any", SPLIT)))
 
     def encode(text: str) -> array:
         if any(t in text for t in special):
-            ids = tokenizer.encode(text, add_special_tokens=False).ids
+            ids = plain_tokenizer(file).encode(text, add_special_tokens=False).ids
         elif any(s in text for s in DOUBLE_SPACES) or RARE_SPACE.search(text):
             ids = careful.encode_ordinary(text)
         else:
