@@ -9,6 +9,8 @@ import pyarrow as pa
 
 SPACES = b" \t\n\v\f\r"
 SLICE_BYTES = 4 << 20
+#: Bytes whose words are hashed at once; the tables for it stay in memory.
+HASHED_BYTES = (1 << 20) - 2
 STEP = np.uint64(0x9E3779B97F4A7C13)
 _INVERSE = np.uint64(pow(int(STEP), -1, 1 << 64))
 
@@ -91,7 +93,7 @@ def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bo
     out = np.empty(len(starts), dtype=np.uint64)
     first = 0
     while first < len(starts):  # in blocks of bytes, so that one long text needs little memory
-        last = int(np.searchsorted(ends, starts[first] + SLICE_BYTES, side="right"))
+        last = int(np.searchsorted(ends, starts[first] + HASHED_BYTES, side="right"))
         last = max(last, first + 1)
         base, top = starts[first], ends[last - 1]
         up, down = _power_tables(top - base + 1)
