@@ -7,6 +7,8 @@ shared folder (``spark.checkpoint.dir``) unless an output path is given.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ from jsonweave.sources import archive, inferred, landing
 from jsonweave.sources.steps import saved
 
 
+def published(df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` below ``path``, where each run gets a folder of its own, and reads it back."""
+    return saved(df, f"{path}/{uuid.uuid4().hex}")
+
+
 # Shared inputs -------------------------------------------------------------------------
 
 def current(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
@@ -68,7 +75,7 @@ def members(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def snapshot_current(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """One row per (kind, url) of all fetch logs, latest usable fetch winning; written."""
-    return saved(snap.snapshot(landing.fetch_log(spark, base_dir)), out or scratch_path(spark, "snapshot_current"))
+    return published(snap.snapshot(landing.fetch_log(spark, base_dir)), out or scratch_path(spark, "snapshot_current"))
 
 
 def upsert_snapshot(spark: SparkSession, earlier: str, batch: DataFrame, out: str) -> DataFrame:
@@ -84,9 +91,9 @@ def entity_documents(spark: SparkSession, base_dir: str, out: str | None = None)
     fetched = landing.fetches(spark, base_dir, "entity").select(
         F.lit("entity").alias("kind"), "*"
     )
-    quarantine_rows(fetched).write.parquet(f"{out}/quarantine")
+    published(quarantine_rows(fetched), f"{out}/quarantine")
     decoded = docs.decode_entities(current(spark, base_dir, "entity"), docs.ENTITY_COLUMNS[1:])
-    return saved(decoded, f"{out}/table")
+    return published(decoded, f"{out}/table")
 
 
 def chain_documents(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
@@ -94,9 +101,9 @@ def chain_documents(spark: SparkSession, base_dir: str, out: str | None = None)
     (nodes at all depths) and levels; written, with bad bodies quarantined beside it."""
     out = out or scratch_path(spark, "chain_documents")
     fetched = landing.fetches(spark, base_dir, "chain").select(F.lit("chain").alias("kind"), "*")
-    quarantine_rows(fetched).write.parquet(f"{out}/quarantine")
+    published(quarantine_rows(fetched), f"{out}/quarantine")
     cur = current(spark, base_dir, "chain")
-    return saved(chain_table(cur), f"{out}/table")
+    return published(chain_table(cur), f"{out}/table")
 
 
 def chain_table(cur: DataFrame) -> DataFrame:
@@ -145,7 +152,7 @@ def relational_dataset(spark: SparkSession, base_dir: str, out: str | None = Non
 
 def type_documents(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """One row per type name assembled from its member pages; written."""
-    return saved(types(spark, base_dir), out or scratch_path(spark, "type_documents"))
+    return published(types(spark, base_dir), out or scratch_path(spark, "type_documents"))
 
 
 def type_members(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -174,7 +181,7 @@ def quarantine_rows(fetched: DataFrame) -> DataFrame:
 def fetch_quarantine(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Fetch rows of all kinds that cannot be decoded, with reason http_error or bad_body;
     written."""
-    return saved(quarantine_rows(landing.fetch_log(spark, base_dir)), out or scratch_path(spark, "fetch_quarantine"))
+    return published(quarantine_rows(landing.fetch_log(spark, base_dir)), out or scratch_path(spark, "fetch_quarantine"))
 
 
 # Questions about the records ---------------------------------------------------------------
@@ -429,7 +436,7 @@ def fetch_resume_queue(spark: SparkSession, base_dir: str, out: str | None = Non
     queue = cr.fetch_resume_queue(
         listing_entries(spark, base_dir), landing.fetch_log(spark, base_dir, ("entity", "chain"))
     )
-    return saved(queue, out or scratch_path(spark, "fetch_resume_queue"))
+    return published(queue, out or scratch_path(spark, "fetch_resume_queue"))
 
 
 def unlisted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -453,7 +460,7 @@ def dangling_type_members(spark: SparkSession, base_dir: str) -> DataFrame:
 def entity_history(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Slowly changing versions of every entity document; written."""
     hist = cr.entity_history(landing.fetches(spark, base_dir, "entity"))
-    return saved(hist, out or scratch_path(spark, "entity_history"))
+    return published(hist, out or scratch_path(spark, "entity_history"))
 
 
 # Moments inside the crawl month used when no moment is given.
@@ -586,7 +593,7 @@ def fetch_urls(spark: SparkSession, base_dir: str, out: str | None = None,
         ).unionByName(members(spark, base_dir).select(F.col("member_url").alias("url")))
     rows = fx.fetch(urls, transport or fx.http_transport,
                     concurrency=concurrency, retries=retries, backoff=backoff, timeout=timeout)
-    return saved(rows, out or scratch_path(spark, "fetch_urls"))
+    return published(rows, out or scratch_path(spark, "fetch_urls"))
 
 
 def crawl_coverage(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,11 +31,6 @@ def learned_by(moves: Column, method: str) -> Column:
     return F.flatten(per_move)
 
 
-def positional(arr: Column, field: str, names: Sequence[str]) -> list[Column]:
-    """Array slots as named columns: ``arr[i].field`` for each name, null past the end."""
-    return [F.get(arr, i)[field].alias(n) for i, n in enumerate(names)]
-
-
 def greatest_and_name(cols: Sequence[str]) -> tuple[Column, Column]:
     """The greatest of ``cols`` (nulls skipped) and the first column name holding it."""
     value = F.greatest(*[F.col(c) for c in cols])
