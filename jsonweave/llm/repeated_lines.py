@@ -8,11 +8,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jsonweave.llm.storage import written
-from jsonweave.llm.texts import expand, runs, slices, text_bytes, window_codes, word_codes, word_spans
+from jsonweave.llm.texts import expand, runs, slices, text_bytes, word_codes, word_spans
 
 RUN = 2
 #: Words from which on a line is a passage of its own, not a heading or a phrase that texts share by chance.
@@ -29,53 +29,62 @@ def line_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return word_codes(data, starts, ends), count, np.searchsorted(starts, offsets)
 
 
-def winnowed_windows(documents: DataFrame, run: int) -> DataFrame:
-    """Every window of ``run`` lines, and every long line as a window of its own.
+def selected_lines(documents: DataFrame, run: int) -> DataFrame:
+    """The fingerprints of each document: the line with the smallest hash of every ``run`` lines, and long lines.
 
-    Returns doc_id, start, lines, code, and the window's fingerprint and position. The
-    fingerprint is the smallest line hash in the window, so equal windows have equal
-    fingerprints at the same place, and neighbouring windows mostly share theirs.
+    Equal runs select the same line of theirs, and neighbouring runs mostly share it. Returns
+    doc_id, position, fingerprint (the line's hash), long, and the hashes of up to ``run`` - 1
+    lines on either side with the line itself among them, ``before`` of them ahead of it.
     """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 lines, words, first = line_codes(*text_bytes(part.column("text")))
-                for length in sorted({1, run}):
-                    count = np.maximum(np.diff(first) - length + 1, 0)
-                    at = expand(first[:-1], count)
-                    row = np.repeat(np.arange(len(count)), count)
-                    start = expand(np.zeros(len(count), np.int64), count)
-                    if length < run:
-                        long = words[at] >= LONG_LINE
-                        at, row, start = at[long], row[long], start[long]
-                    code = window_codes(lines, length)[at]
-                    least = np.lib.stride_tricks.sliding_window_view(lines, length).argmin(axis=1)[at] if len(at) else at
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("doc_id").take(pa.array(row)), pa.array(start, pa.int32()),
-                         pa.array(np.full(len(at), length), pa.int32()), pa.array(code.view(np.int64)),
-                         pa.array(lines[at + least].view(np.int64)), pa.array(start + least, pa.int32())],
-                        ["doc_id", "start", "lines", "code", "fingerprint", "position"])
+                long = words >= LONG_LINE
+                chosen = long.copy()
+                starts = expand(first[:-1], np.maximum(np.diff(first) - run + 1, 0))
+                if len(starts):
+                    chosen[starts + np.lib.stride_tricks.sliding_window_view(lines, run).argmin(axis=1)[starts]] = True
+                at = np.flatnonzero(chosen)
+                row = np.searchsorted(first, at, side="right") - 1
+                begin, end = np.maximum(at - run + 1, first[row]), np.minimum(at + run, first[row + 1])
+                around = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(end - begin)), pa.int32()),
+                                                  pa.array(lines[expand(begin, end - begin)].view(np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(pa.array(row)), pa.array(at - first[row], pa.int32()),
+                     pa.array(lines[at].view(np.int64)), pa.array(long[at]), around, pa.array(at - begin, pa.int32())],
+                    ["doc_id", "position", "fingerprint", "long", "around", "before"])
 
     return documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, start int, lines int, code long, fingerprint long, position int")
+        select, "doc_id long, position int, fingerprint long, long boolean, around array<long>, before int")
 
 
 def repeated_lines(documents: DataFrame, run: int = RUN) -> DataFrame:
-    """Lines in windows that also start earlier in the corpus: doc_id, line (from 0, blank ones not counted).
+    """Lines of runs that also start earlier in the corpus: doc_id, line (from 0, blank ones not counted).
 
-    Only windows whose fingerprint is selected at more than one place can be repeats. They
-    are joined with the earliest place of the same lines; neighbouring repeats together are
-    the match, extended both ways as far as the lines agree.
+    Only fingerprints selected at more than one place can belong to repeats. Each of their
+    places is extended over the lines before and after it, in every way that gives ``run``
+    lines, and what agrees with an earlier place line by line is a match. Matches that overlap
+    make up the whole repeated run. A long line is a match without its neighbours.
     """
-    windows = written(winnowed_windows(documents, run), "line-windows")
-    places = windows.groupBy("fingerprint").agg(
+    selected = written(selected_lines(documents, run), "line-fingerprints")
+    places = selected.groupBy("fingerprint").agg(
         F.min(F.struct("doc_id", "position")).alias("least"), F.max(F.struct("doc_id", "position")).alias("most"))
-    candidates = windows.join(places.where("least < most").select("fingerprint"), "fingerprint", "left_semi")
-    first = candidates.groupBy("code").agg(
+    anchors = selected.join(places.where("least < most").select("fingerprint"), "fingerprint", "left_semi")
+
+    def extended(back: int) -> Column:
+        """The ``run`` lines that begin ``back`` lines before the selected one; null if the text has fewer."""
+        begin = F.col("before") - back
+        fits = (begin >= 0) & (begin + run <= F.size("around"))
+        return F.when(fits, F.struct((F.col("position") - back).alias("start"), F.slice("around", begin + 1, run).alias("lines")))
+
+    alone = F.when(F.col("long"), F.struct(F.col("position").alias("start"), F.array("fingerprint").alias("lines")))
+    matches = anchors.select("doc_id", F.explode(F.array_compact(F.array(alone, *map(extended, range(run))))).alias("match")).select(
+        "doc_id", "match.start", "match.lines")
+    first = matches.groupBy("lines").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last"))
-    later = candidates.select("code", "doc_id", "start", "lines").join(first.where("first < last"), "code").where(
-        F.struct("doc_id", "start") > F.col("first"))
-    return later.select("doc_id", F.explode(F.sequence("start", F.col("start") + F.col("lines") - 1)).alias("line")).distinct()
+    later = matches.join(first.where("first < last"), "lines").where(F.struct("doc_id", "start") > F.col("first"))
+    return later.select("doc_id", F.explode(F.sequence("start", F.col("start") + F.size("lines") - 1)).alias("line")).distinct()
 
 
 def without_repeated_lines(documents: DataFrame, run: int = RUN) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from jsonweave.llm.components import components
 from jsonweave.llm.exact_duplicates import exact_duplicates
 from jsonweave.llm.near_duplicates import links_within, near_duplicates
-from jsonweave.llm.repeated_lines import without_repeated_lines
+from jsonweave.llm.repeated_lines import selected_lines, without_repeated_lines
 from jsonweave.llm.repeated_passages import without_repeated_passages
 from jsonweave.llm.texts import window_codes, word_codes, word_spans
 from tests.llm.tables import COLUMNS, documents, varied_texts
@@ -128,18 +128,20 @@ def test_passages_with_similar_hashes_are_no_repeats(spark):
     assert {r["doc_id"]: r["text"] for r in found.collect()} == {1: one, 2: other, 3: "", 4: ""}
 
 
-def test_repeated_lines(corpus):
+@pytest.mark.parametrize("run", [2, 3])
+def test_repeated_lines(corpus, run):
     texts, table = corpus
     seen, expected = set(), {}
     for i, t in sorted(texts.items()):
         lines = (t or "").split("\n")
         full = [k for k, line in enumerate(lines) if line.encode().strip()]
         gone = set()
-        for a, b in zip(full, full[1:], strict=False):
-            pair = (lines[a].encode().strip(), lines[b].encode().strip())
-            if pair in seen:
-                gone |= {a, b}
-            seen.add(pair)
+        for start in range(len(full) - run + 1):
+            own = full[start:start + run]
+            match = tuple(lines[k].encode().strip() for k in own)
+            if match in seen:
+                gone |= set(own)
+            seen.add(match)
         for k in full:
             line = lines[k].encode().strip()
             if len(line.split()) >= 20:
@@ -147,12 +149,20 @@ def test_repeated_lines(corpus):
                     gone.add(k)
                 seen.add(line)
         expected[i] = (None if t is None else "\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
-    found = without_repeated_lines(table)
+    found = without_repeated_lines(table, run)
     assert found.columns == [*table.columns, "lines_removed"]
     assert {r["doc_id"]: (r["text"], r["lines_removed"]) for r in found.collect()} == expected
     assert expected[63][1] == 3  # the first line stays
 
 
+def test_one_line_of_every_run_is_selected(spark):
+    text = "\n".join(f"line {k}" for k in range(200))
+    found = selected_lines(documents(spark, {1: text, 2: text}), 4).collect()
+    places = {r["position"] for r in found if r["doc_id"] == 1}
+    assert places == {r["position"] for r in found if r["doc_id"] == 2}
+    assert all(places & set(range(start, start + 4)) for start in range(197)) and len(places) < 120
+
+
 def test_a_long_line_is_a_repeat_without_its_neighbours(spark):
     passage, phrase = " ".join(f"word{k}" for k in range(20)), " ".join(f"word{k}" for k in range(19))
     texts = {1: f"a\n{passage}\nb\n{phrase}\nc", 2: f"d\n\n {passage} \ne\n{phrase}\nf", 3: passage, 4: f"{passage}\n{passage} more"}
