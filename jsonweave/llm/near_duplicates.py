@@ -22,6 +22,8 @@ PARTS = 48
 REPEATS = 8
 #: Documents of a candidate group that are compared within one task, twice over.
 GROUP = 512
+#: Bytes of text whose shingles a worker holds at once.
+SLICE = 1 << 20
 
 
 def shingle_sets(batch: pa.RecordBatch, shingle: int) -> list[np.ndarray]:
@@ -103,7 +105,7 @@ def outlines(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, a 128-bit digest of the shingle set and its signatures."""
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 sets = shingle_sets(part, shingle)
                 who, signature = signatures(sets, percent)
                 order = np.argsort(who, kind="stable")
@@ -123,7 +125,7 @@ def packed_sets(documents: DataFrame, shingle: int) -> DataFrame:
     """doc_id and its sorted shingle hashes as bytes."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(part, shingle)], pa.binary())],
                     ["doc_id", "shingles"])

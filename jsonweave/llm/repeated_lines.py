@@ -121,6 +121,7 @@ def without_repeated_lines(documents: DataFrame, run: int = RUN) -> DataFrame:
     names = [c for c in documents.columns if c != "lines_removed"]
     joined = documents.join(repeated, documents["doc_id"] == repeated[key], "left")
     result = f"cut_{uuid.uuid4().hex}"
-    joined = joined.select(*(documents[c] for c in names), cut(documents["text"], spot).alias(result))
+    once = cut.asNondeterministic()  # else Spark cuts each text again for a filter on the result
+    joined = joined.select(*(documents[c] for c in names), once(documents["text"], spot).alias(result))
     return joined.select(*(F.col(f"{result}.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in names),
                          F.col(f"{result}.removed").alias("lines_removed"))
