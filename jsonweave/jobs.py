@@ -407,6 +407,11 @@ def inherited_movepools(spark: SparkSession, base_dir: str) -> DataFrame:
     return li.inherited_movepools(entities(spark, base_dir, "name", "is_default", "moves"), chain_nodes(spark, base_dir))
 
 
+def moves_before_evolving(spark: SparkSession, base_dir: str) -> DataFrame:
+    details = an.moves_flat(docs.defaults(entities(spark, base_dir, "name", "is_default", "moves")))
+    return li.moves_before_evolving(details, chain_nodes(spark, base_dir))
+
+
 def species_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
     links = docs.chain_nodes(current(spark, base_dir, "chain"), "*").select("species.name", "species.url")
     return li.species_crosswalk(links, entities(spark, base_dir, "name", "is_default", "species_url"))

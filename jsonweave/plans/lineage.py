@@ -31,6 +31,27 @@ def inherited_movepools(entities: DataFrame, nodes: DataFrame) -> DataFrame:
     return rows.groupBy("url", F.col("name").alias("creature"), "move").agg(F.min("steps_back").cast("int").alias("steps_back"))
 
 
+def moves_before_evolving(moves: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Moves that a default form learns by level-up sooner than its evolved form, which may never learn them.
+
+    ``moves`` holds the learn details of default forms. Forms are compared within a version group in
+    which both learn by level-up; their names must equal those of a tree's parent and child. Returns url,
+    evolved_url, version_group, move, creature, evolved, and the lowest level of each form, null for an evolved
+    form that doesn't learn the move. A form's levels travel as one map for each version group.
+    """
+    levels = moves.where("method = 'level-up' and move is not null and level is not null and version_group is not null").groupBy(
+        "url", "name", "version_group", "move").agg(F.min("level").alias("level"))
+    learned = materialize(levels.groupBy("url", "name", "version_group").agg(
+        F.map_from_entries(F.collect_list(F.struct("move", "level"))).alias("levels")))
+    steps = nodes.where("parent is not null and species is not null").select(
+        F.col("parent").alias("creature"), F.col("species").alias("evolved")).distinct()
+    later = learned.select(F.col("url").alias("evolved_url"), F.col("name").alias("evolved"), "version_group", F.col("levels").alias("later"))
+    both = learned.withColumnRenamed("name", "creature").join(steps, "creature").join(later, ["evolved", "version_group"])
+    rows = both.select("url", "evolved_url", "version_group", "creature", "evolved", "later", F.explode("levels").alias("move", "level"))
+    return rows.withColumn("evolved_level", F.try_element_at("later", "move")).where("evolved_level is null or evolved_level > level").select(
+        "url", "evolved_url", "version_group", "move", "creature", "evolved", "level", "evolved_level")
+
+
 def folded(name: Column) -> Column:
     """A name in composed Unicode form, without outer white space and in lower case."""
     @F.pandas_udf("string")

@@ -51,6 +51,27 @@ def test_inherited_movepools(spark, data_root, folder):
     assert {tuple(r) for r in jobs.inherited_movepools(spark, base).collect()} == expected
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_moves_before_evolving(spark, data_root, folder):
+    base = folder_of(data_root, folder)
+    defaults, levels = default_entities(base), {}
+    for r in jobs.entity_moves_flat(spark, base).collect():
+        if r["url"] in defaults and r["method"] == "level-up" and None not in (r["move"], r["level"], r["version_group"]):
+            own = levels.setdefault((r["url"], r["version_group"]), {})
+            own[r["move"]] = min(r["level"], own.get(r["move"], r["level"]))
+    steps = {(r["parent"], r["species"]) for r in jobs.species_chain_roots(spark, base).collect()}
+    expected = set()
+    for (url, group), own in levels.items():
+        for (other, same), later in levels.items():
+            names = defaults[url]["name"], defaults[other]["name"]
+            if group == same and None not in names and names in steps:
+                expected |= {(url, other, group, m, *names, level, later.get(m)) for m, level in own.items()
+                             if m not in later or later[m] > level}
+    found = [tuple(r) for r in jobs.moves_before_evolving(spark, base).collect()]
+    assert set(found) == expected and len(found) == len(expected)
+    assert found or folder == "odd"
+
+
 def fold(name):
     return name and unicodedata.normalize("NFC", name).strip().lower()
 
