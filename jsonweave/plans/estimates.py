@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jsonweave.operators.joins import bounded_broadcast
@@ -16,6 +16,8 @@ from jsonweave.session import materialize
 # The move vocabulary is broadcast up to this many distinct names.
 MAX_MOVES = 1_000_000
 ROUNDING = 1e-6
+# 64-bit words in the bitmap of a move set.
+BITMAP_WORDS = 4
 
 
 def approx_move_learners(entities: DataFrame) -> DataFrame:
@@ -71,56 +73,81 @@ def approx_heavy_level_up_moves(lists: DataFrame, min_share: float = 0.01) -> Da
 def similar_move_set_pairs(lists: DataFrame, min_moves: int = 5, threshold: float = 0.5) -> DataFrame:
     """Pairs of urls whose distinct level-up move sets have Jaccard similarity >= threshold.
 
-    Prefix filtering: with tokens ordered rarest first, two sets with J >= t share a token
-    among the first n - ceil(t*n) + 1 tokens of each. Only urls sharing a prefix token and
-    of compatible sizes become candidates, and every candidate's similarity is computed
-    exactly, so no qualifying pair is missed.
+    Urls with equal sets form a class, and classes are compared. Prefix filtering finds those
+    that may be similar: with moves ordered rarest first, two sets that share at least k moves
+    share one among the first n - k + 1 of each. Bitmaps of the sets then bound how much a pair
+    differs while it is joined, so that only pairs close to the threshold are written and
+    compared in full. No qualifying pair is missed.
     """
-    sets = lists.select(
-        "url", F.array_sort(F.array_distinct(F.array_compact("lvl_method_moves"))).alias("s")
-    ).withColumn("n", F.size("s")).where(F.col("n") >= min_moves)
-    tokens = sets.select("url", "n", F.explode("s").alias("move"))
+    moves = F.array_sort(F.array_distinct(F.array_compact("lvl_method_moves")))
+    sets = materialize(lists.select("url", moves.alias("s")).where(F.size("s") >= min_moves)
+                       .select("url", F.unhex(F.sha2(F.to_json("s"), 256)).alias("set"), "s"))
+    classes = materialize(sets.groupBy("set").agg(F.first("s").alias("s"), F.count(F.lit(1)).alias("urls")))
+    near = _compared(close_sets(classes, threshold).distinct(), classes).where(F.col("similarity") >= threshold)
+    if threshold <= 1:
+        same = classes.where(F.col("urls") > 1)
+        near = near.unionByName(same.select(F.col("set").alias("set_a"), F.col("set").alias("set_b"), F.lit(1.0).alias("similarity")))
+    one = sets.select(F.col("set").alias("set_a"), F.col("url").alias("one"))
+    other = sets.select(F.col("set").alias("set_b"), F.col("url").alias("other"))
+    return (
+        near.join(one, "set_a").join(other, "set_b")
+        .where((F.col("set_a") != F.col("set_b")) | (F.col("one") < F.col("other")))
+        .select(F.least("one", "other").alias("url_a"), F.greatest("one", "other").alias("url_b"), "similarity")
+    )
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The exact similarity of each pair (set_a, set_b)."""
+    sa = sets.select(F.col("set").alias("set_a"), F.col("s").alias("sa"))
+    sb = sets.select(F.col("set").alias("set_b"), F.col("s").alias("sb"))
+    similarity = F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
+    return pairs.join(sa, "set_a").join(sb, "set_b").select("set_a", "set_b", similarity.alias("similarity"))
+
+
+def close_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of different sets (set, s) that may reach the threshold, some of them more than once: set_a, set_b."""
+    tokens = sets.select("set", F.size("s").alias("n"), F.explode("s").alias("move"))
     freq = bounded_broadcast(
         tokens.groupBy("move").agg(F.count(F.lit(1)).alias("df")), MAX_MOVES
     )
-    ranked = tokens.join(freq, "move").groupBy("url", "n").agg(
-        F.array_sort(F.collect_list(F.struct("df", "move"))).alias("ordered")
+    bit = F.pmod(F.xxhash64("move"), F.lit(64 * BITMAP_WORDS))
+    word = [F.when(F.floor(bit / 64) == i, F.expr("shiftleft(1L, cast(pmod(xxhash64(move), 64) as int))")) for i in range(BITMAP_WORDS)]
+    bits = [f"w{i}" for i in range(BITMAP_WORDS)]
+    ranked = tokens.join(freq, "move").groupBy("set", "n").agg(
+        F.array_sort(F.collect_list(F.struct("df", "move"))).alias("ordered"),
+        *[F.coalesce(F.bit_or(w), F.lit(0)).alias(name) for name, w in zip(bits, word)],
     )
-    # A product such as 100 * 0.55 may come out a little above the whole number it stands
-    # for. ROUNDING keeps such sets in; the exact comparison at the end decides.
-    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - ROUNDING).cast("int") + 1
-    prefixes = ranked.select(
-        "url", "n", F.explode(F.slice("ordered", 1, prefix_len)).alias("t")
-    ).select("url", "n", F.col("t.move").alias("move"))
-    # Sizes of a qualifying pair differ by at most a factor 1/threshold, so their log-size
-    # bands of width 2*ln(1/threshold) are equal or adjacent. Joining on (move, band), with
-    # one side copied to its neighbouring bands, splits a token shared by many sets into
-    # groups of compatible sizes; each pair still meets in exactly one band.
+    # Sizes of a qualifying pair differ by at most a factor 1/threshold, so with log-size bands
+    # of that width the smaller set lies in the band of the larger one or in the one below.
+    # Joining on (move, band) splits a move shared by many sets into groups of compatible sizes.
     if 0 < threshold < 1:
-        band = F.floor(F.log(F.col("n")) / F.lit(2.0 * math.log(1.0 / threshold))).cast("int")
-        reach = F.array(band - 1, band, band + 1)
+        band = F.floor(F.log(F.col("n")) / F.lit(math.log(1.0 / threshold) * (1 + ROUNDING))).cast("int")
+        reach = F.array(band, band + 1)
     else:
         band = F.lit(0)
         reach = F.array(band)
-    a = prefixes.select(F.col("url").alias("url_a"), F.col("n").alias("na"), "move",
-                        band.alias("band"))
-    b = prefixes.select(F.col("url").alias("url_b"), F.col("n").alias("nb"), "move",
-                        F.explode(reach).alias("band"))
-    cand = (
-        a.join(b, ["move", "band"])
-        .where((F.col("url_a") < F.col("url_b"))
-               & (F.col("nb") >= F.col("na") * threshold - ROUNDING)
-               & (F.col("na") >= F.col("nb") * threshold - ROUNDING))
-        .select("url_a", "url_b").distinct()
-    )
-    sa = sets.select(F.col("url").alias("url_a"), F.col("s").alias("sa"))
-    sb = sets.select(F.col("url").alias("url_b"), F.col("s").alias("sb"))
-    inter = F.size(F.array_intersect("sa", "sb"))
-    union = F.size(F.array_union("sa", "sb"))
+
+    def prefixes(side: str, share: float, bands: Column) -> DataFrame:
+        """Sets by the moves of which they must share one, if they share ``share`` of their own.
+
+        A product such as 100 * 0.55 may come out a little above the whole number it stands
+        for. ROUNDING keeps such sets in; the exact comparison at the end decides.
+        """
+        length = F.col("n") - F.ceil(F.col("n") * F.lit(share) - ROUNDING).cast("int") + 1
+        return ranked.select(
+            F.col("set").alias(f"set_{side}"), F.col("n").alias(f"n{side}"), *[F.col(w).alias(w + side) for w in bits],
+            bands.alias("band"), F.explode(F.slice("ordered", 1, length)["move"]).alias("move"))
+
+    # The smaller set (a) lies in the larger one (b) with a greater share of its moves.
+    a = prefixes("a", 2 * threshold / (1 + threshold), reach).withColumn("band", F.explode("band"))
+    b = prefixes("b", threshold, band)
+    differing = sum((F.bit_count(F.col(w + "a").bitwiseXOR(F.col(w + "b"))) for w in bits), F.lit(0))
     return (
-        cand.join(sa, "url_a").join(sb, "url_b")
-        .select("url_a", "url_b", (inter / union).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
+        a.join(b, ["move", "band"])
+        .where((differing <= (F.col("na") + F.col("nb")) * ((1 - threshold) / (1 + threshold)) + ROUNDING)
+               & (F.col("na") >= F.col("nb") * threshold - ROUNDING)
+               & ((F.col("na") < F.col("nb")) | ((F.col("na") == F.col("nb")) & (F.col("set_a") < F.col("set_b")))))
+        .select("set_a", "set_b")
     )
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from jsonweave import jobs
 from jsonweave.plans import analytics as an
@@ -50,6 +51,20 @@ def test_similar_pairs_across_size_bands(spark):
         assert got == want
 
 
+def test_sets_that_share_only_a_few_moves_are_not_paired(spark):
+    rows = [(f"u{i}", ["m", "n"] + [f"m{i}-{j}" for j in range(5 + i % 3)]) for i in range(60)]
+    sets = spark.createDataFrame(rows + [("v", rows[0][1] + ["o"])], "set string, s array<string>")
+    assert {tuple(r) for r in es.close_sets(sets.withColumn("s", F.array_sort("s")), 0.5).collect()} == {("u0", "v")}
+
+
+def test_copies_of_a_set_are_paired_with_each_other_and_with_similar_sets(spark):
+    moves = [f"m{i}" for i in range(6)]
+    rows = [("b", moves), ("a", moves[::-1]), ("d", moves), ("c", moves[:5]), ("e", moves[:5])]
+    lists = spark.createDataFrame(rows, "url string, lvl_method_moves array<string>")
+    got = {tuple(r) for r in es.similar_move_set_pairs(lists, 5, 0.5).collect()}
+    assert got == {(x, y, 1.0 if {x, y} <= set("abd") or {x, y} <= set("ce") else 5 / 6) for x, y in itertools.combinations("abcde", 2)}
+
+
 def test_move_cooccurrence_equals_counting(lists):
     counts = Counter()
     for r in lists.collect():
