@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 
 
 def write_json_records(df: DataFrame, path: str) -> None:
-    """Writes each row as one JSON object per line."""
-    df.write.mode("overwrite").json(path)
+    """Writes each row as one JSON object per line, in compressed files."""
+    df.write.mode("overwrite").json(path, compression="gzip")
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -18,3 +18,10 @@ def test_three_ways_to_read(spark, workdir):
     assert got == [("a", 1, None), ("b", None, None)]
     maps = sorted((r["value"]["name"], r["value"].get("height")) for r in read_json_maps(spark, path).collect())
     assert maps == [("a", "1"), ("b", None)]
+
+
+def test_records_are_written_compressed(spark, workdir):
+    path = os.path.join(workdir, "repeated")
+    write_json_records(spark.range(20_000).selectExpr("'the same text' as text"), path)
+    assert sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path)) < 20_000
+    assert read_json_records(spark, path).count() == 20_000
