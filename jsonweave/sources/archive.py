@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Parts into which bodies are dealt by their hash. Spark writes rows for up to 200 parts straight to
+# files (spark.shuffle.sort.bypassMergeThreshold), so no task holds all the bodies that it reads.
+BODY_PARTS = 200
+
 
 def slim(rows: DataFrame) -> DataFrame:
     """Landing rows with the SHA-256 of the body in its place."""
@@ -17,6 +23,15 @@ def fingerprint(log: DataFrame) -> tuple:
     return tuple(log.agg(F.count("*"), F.sum(F.xxhash64(*parts).cast("decimal(38,0)"))).first())
 
 
+def distinct_bodies(tables: Iterable[DataFrame]) -> DataFrame:
+    """Each distinct body of the tables once: sha256, body. Only the bodies of one part are sorted together."""
+    held = None
+    for rows in tables:
+        part = rows.where("body is not null").select(F.sha2("body", 256).alias("sha256"), "body")
+        held = part if held is None else held.unionByName(part)
+    return held.repartition(BODY_PARTS, "sha256").dropDuplicates(["sha256"])
+
+
 def store(tables: dict[str, DataFrame], out: str) -> DataFrame:
     """Write the distinct bodies to ``out/bodies`` and each table's log to ``out/log/<table>``, and check them.
 
@@ -26,11 +41,7 @@ def store(tables: dict[str, DataFrame], out: str) -> DataFrame:
     are shuffled only once, to store them.
     """
     spark = next(iter(tables.values())).sparkSession
-    held = None
-    for rows in tables.values():
-        part = rows.where("body is not null").select(F.sha2("body", 256).alias("sha256"), "body")
-        held = part if held is None else held.unionByName(part)
-    held.dropDuplicates(["sha256"]).write.parquet(f"{out}/bodies")
+    distinct_bodies(tables.values()).write.parquet(f"{out}/bodies")
     uses = None
     for name, rows in tables.items():
         slim(rows).write.parquet(f"{out}/log/{name}")

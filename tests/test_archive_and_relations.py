@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from jsonweave import jobs
-from jsonweave.sources.archive import restored
+from jsonweave.sources.archive import distinct_bodies, restored
 from tests.plain import current_bodies, tree_nodes, typed
 
 TABLES = ("index_pages", "entity_fetches", "chain_fetches", "type_fetches")
@@ -39,6 +39,13 @@ def test_body_archive(spark, base, workdir):
         assert back.exceptAll(landed).isEmpty() and landed.exceptAll(back).isEmpty()
 
 
+def test_bodies_are_dealt_out_before_they_are_sorted(spark, base, capsys):
+    found = distinct_bodies(spark.read.parquet(f"{base}/{table}.parquet") for table in TABLES)
+    found.explain()
+    after, before = capsys.readouterr().out.rsplit("Exchange", 1)
+    assert "Sort" in after and "Sort" not in before and "Aggregate" not in before
+
+
 def plain_tables(base):
     out = {name: set() for name in ("creature", "species", "move", "type", "creature_type", "creature_move", "evolution", "type_damage", "type_member")}
     cut = lambda url: url and url.split("?")[0]
