@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from jsonweave.operators.graph import shortest_hops
+from jsonweave.operators.graph import followed, shortest_hops
 from jsonweave.operators.hierarchy import three_level_edges
 from jsonweave.operators.latest import best_per_key
 from jsonweave.operators.nested import greatest_and_name, learned_by, pairs_within
@@ -95,3 +95,11 @@ def test_group_max_without_broadcast_gives_same_rows(spark):
     small = sorted(r["id"] for r in rows_at_group_max(df, "g", "v").collect())
     big = rows_at_group_max(df, "g", "v", max_groups=0)
     assert sorted(r["id"] for r in big.collect()) == small == [3 + 4 * k for k in range(12)]
+
+
+def test_followed_reaches_the_end_of_lines_and_circles(spark):
+    links = [("a", n, n + 1) for n in range(37)] + [("a", 90, 91), ("b", 1, 2), ("b", 2, 3), ("b", 3, 1), ("b", 7, 1)]
+    links = spark.createDataFrame(links, "kind string, page int, next int")
+    start = spark.createDataFrame([("a", 0), ("b", 2), ("c", 5)], "kind string, page int")
+    found = sorted(tuple(r) for r in followed(start, links, ["kind"], "page", "next").collect())
+    assert found == [("a", n) for n in range(38)] + [("b", 1), ("b", 2), ("b", 3), ("c", 5)]
